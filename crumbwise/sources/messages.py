@@ -46,13 +46,14 @@ def is_json_object(value) -> F.Column:
     return F.json_object_keys(value).isNotNull()
 
 
-def decode_breadcrumbs(messages: DataFrame) -> DataFrame:
+def decode_breadcrumbs(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per breadcrumb message.
 
     ``keys`` lists the top-level keys present (JSON nulls included), sorted,
     so rules can tell an absent key from an explicit null. A key of the wrong
     JSON type decodes to null. ``malformed`` marks text that is not a JSON
-    object; its fields and keys are null.
+    object; its fields and keys are null. Columns named in ``keep`` are
+    carried along unchanged.
     """
     keys = F.json_object_keys("value")
     parsed = F.from_json("value", BREADCRUMB_JSON)
@@ -70,14 +71,16 @@ def decode_breadcrumbs(messages: DataFrame) -> DataFrame:
         *fields,
         F.array_sort(keys).alias("keys"),
         malformed.alias("malformed"),
+        *keep,
     )
 
 
-def decode_stop_events(messages: DataFrame) -> DataFrame:
+def decode_stop_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per stop-event message with its 26 fields as untouched text.
 
     White space and empty strings are kept; an absent key or JSON null is
-    null. ``malformed`` marks text that is not a JSON object.
+    null. ``malformed`` marks text that is not a JSON object. Columns named
+    in ``keep`` are carried along unchanged.
     """
     parsed = F.from_json("value", STOP_EVENT_JSON)
     malformed = F.json_object_keys("value").isNull()
@@ -86,4 +89,5 @@ def decode_stop_events(messages: DataFrame) -> DataFrame:
         "batch_id",
         *[F.when(~malformed, parsed[c]).alias(c) for c in STOP_EVENT_COLUMNS],
         malformed.alias("malformed"),
+        *keep,
     )
