@@ -59,7 +59,8 @@ def orphan_breadcrumbs(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:
 
 def trip_violations(trips: DataFrame) -> DataFrame:
     """One row per trip row and broken check: key or label domain."""
-    shared = F.count("*").over(Window.partitionBy("trip_id")) > 1
+    trips = trips.withColumn("_rows", F.count("*").over(Window.partitionBy("trip_id")))
+    shared = F.col("_rows") > 1
     checks = F.array_compact(F.array(
         F.when(F.col("trip_id").isNull(), F.lit("null_trip_id")),
         F.when(F.col("trip_id").isNotNull() & shared, F.lit("repeated_trip_id")),

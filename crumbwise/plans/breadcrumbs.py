@@ -16,13 +16,14 @@ from crumbwise.sources.messages import decode_breadcrumbs as _decode
 from crumbwise.sources.tables import read_table
 
 
-def decoded_crumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _decode(read_table(spark, tables_dir, "crumb_messages"))
+def decoded_crumbs(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return _decode(read_table(spark, tables_dir, "crumb_messages"), keep=keep)
 
 
-def validated_crumbs(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
+def validated_crumbs(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (),
+                     **rules) -> DataFrame:
     """Decoded breadcrumbs with ``reject_reason``, partitioned on the trip."""
-    return _validate(decoded_crumbs(spark, tables_dir), **rules)
+    return _validate(decoded_crumbs(spark, tables_dir, keep), **rules)
 
 
 def accepted_crumbs(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
