@@ -168,3 +168,7 @@ FROM ({STOP_EVENT_ROWS}) e
 WHERE EXISTS (SELECT 1 FROM trips t WHERE t.trip_id = e.trip_id
               AND t.vehicle_id = e.vehicle_number)
 """
+
+# The decoded fields alone, as the decode query returns them.
+DECODED_STOP_EVENTS_FIELDS = (
+    f"SELECT * EXCLUDE (published_at, value) FROM ({DECODED_STOP_EVENTS})")

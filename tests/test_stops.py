@@ -9,8 +9,7 @@ from crumbwise.plans import stops_sql as sql
 from oracle import assert_same, duck
 
 CASES = [
-    (q.decode_stop_events, "SELECT * EXCLUDE (published_at, value) FROM ("
-     + sql.DECODED_STOP_EVENTS + ")"),
+    (q.decode_stop_events, sql.DECODED_STOP_EVENTS_FIELDS),
     (q.validate_stop_events, sql.STOP_EVENT_REASONS),
     (q.stop_event_reject_counts, sql.STOP_EVENT_REJECT_COUNTS),
     (q.stop_event_quarantine, sql.STOP_EVENT_QUARANTINE),
