@@ -42,6 +42,8 @@ def _norm(v):
         return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
