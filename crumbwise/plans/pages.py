@@ -57,3 +57,19 @@ def stop_page_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = html.extract_first_stop_table(read_table(spark, tables_dir, "stop_pages"))
     write_partitioned(html.to_messages(rows), path, "batch_id", fmt="text")
     return rows.select(*PUBLISHED_COLUMNS)
+
+
+def read_stop_event_dumps(spark: SparkSession, line_paths: list[str],
+                          array_paths: list[str]) -> DataFrame:
+    """Read dated stop-row dumps in both forms into one row set.
+
+    ``line_paths`` hold JSON lines; ``array_paths`` hold older files that
+    each contain one JSON array of rows. Both are read with the declared
+    schema, so null fields stay null and no schema is inferred.
+    """
+    parts = [read_stop_dump(spark, p) for p in line_paths]
+    parts += [read_stop_dump(spark, p, multi_line=True) for p in array_paths]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
