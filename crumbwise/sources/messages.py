@@ -55,21 +55,24 @@ def decode_breadcrumbs(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     object; its fields and keys are null. Columns named in ``keep`` are
     carried along unchanged.
     """
-    keys = F.json_object_keys("value")
-    parsed = F.from_json("value", BREADCRUMB_JSON)
-    malformed = keys.isNull()
+    # Parse once in its own projection: fields below sit inside conditional
+    # expressions, where Spark would otherwise parse the text once per use.
+    parsed = messages.select(
+        "*", F.json_object_keys("value").alias("_keys"),
+        F.from_json("value", BREADCRUMB_JSON).alias("_j"))
+    malformed = F.col("_keys").isNull()
     fields = []
     for key, name, dtype in BREADCRUMB_FIELDS:
-        v = parsed[key]
+        v = F.col("_j")[key]
         if isinstance(dtype, T.DoubleType):
             v = finite(v)
         fields.append(F.when(~malformed, v).alias(name))
-    return messages.select(
+    return parsed.select(
         "seq",
         "batch_id",
         F.col("vehicle_id").alias("vehicle_key"),
         *fields,
-        F.array_sort(keys).alias("keys"),
+        F.array_sort("_keys").alias("keys"),
         malformed.alias("malformed"),
         *keep,
     )
@@ -82,12 +85,14 @@ def decode_stop_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     null. ``malformed`` marks text that is not a JSON object. Columns named
     in ``keep`` are carried along unchanged.
     """
-    parsed = F.from_json("value", STOP_EVENT_JSON)
-    malformed = F.json_object_keys("value").isNull()
-    return messages.select(
+    parsed = messages.select(
+        "*", F.json_object_keys("value").isNull().alias("malformed"),
+        F.from_json("value", STOP_EVENT_JSON).alias("_j"))
+    malformed = F.col("malformed")
+    return parsed.select(
         "seq",
         "batch_id",
-        *[F.when(~malformed, parsed[c]).alias(c) for c in STOP_EVENT_COLUMNS],
-        malformed.alias("malformed"),
+        *[F.when(~malformed, F.col("_j")[c]).alias(c) for c in STOP_EVENT_COLUMNS],
+        malformed,
         *keep,
     )

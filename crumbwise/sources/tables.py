@@ -70,10 +70,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Feed tables whose rows carry text to parse; worth spreading over every core.
+FEED_TABLES = {"crumb_messages", "stop_messages", "stop_pages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than cores over all of them.
+
+    A large input already splits into many more tasks than cores and is left
+    alone; a small file with one row group would otherwise be parsed by one
+    or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``tables_dir`` with its declared schema.
 
     The Parquet scan prunes columns and pushes filters down, so callers only
-    pay for the columns they select.
+    pay for the columns they select. Feed tables are spread over all cores
+    when the files give too few splits.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in FEED_TABLES else df
