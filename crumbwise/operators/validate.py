@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbwise.functions.columns import parse_int, service_date
+from crumbwise.workspace import cut_lineage
 
 # Breadcrumb reason codes in the order they are checked.
 BREADCRUMB_REASONS = [
@@ -89,6 +90,7 @@ def validate_breadcrumbs(
     date_lock: bool = True,
     prior_keys: DataFrame | None = None,
     prior_locks: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``reject_reason`` (and ``warned``) to decoded breadcrumbs.
 
@@ -98,6 +100,13 @@ def validate_breadcrumbs(
     earlier micro-batches); ``prior_locks`` holds ``(scope, locked_opd_date)``
     fixed earlier, which take precedence. The result also carries
     ``trip_key`` and is hash-partitioned on it.
+
+    The date lock needs a global pass over the rows that passed the first
+    rules, and the rows themselves are needed again after it. With
+    ``materialize`` (the default) the decoded, partitioned rows are written
+    once to the shared checkpoint folder (an eager step), so the JSON is
+    parsed and the rows shuffled a single time and later stages survive lost
+    executors without recomputing them.
     """
     lo_lat, hi_lat = latitude_range
     lo_lon, hi_lon = longitude_range
@@ -132,6 +141,10 @@ def validate_breadcrumbs(
     )
 
     if date_lock:
+        if materialize:
+            # Both the lock aggregate and the rows below read this; without the
+            # cut each would parse the JSON and shuffle the rows again.
+            staged = cut_lineage(staged)
         candidates = staged.filter(F.col("_r2").isNull() & F.col("opd_date").isNotNull())
         locks = first_value_per_scope(candidates, lock_scope, "opd_date", "_lock")
         if prior_locks is not None:

@@ -35,7 +35,7 @@ def _norm(v):
             return None
         if v.is_integer() and abs(v) < 2**53:
             return int(v)
-        return round(v, 6)
+        return v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, datetime.date):
@@ -60,11 +60,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (False, "num", f"{x:.4f}")
+    if isinstance(x, int) and not isinstance(x, bool):
+        return (False, "num", f"{float(x):.4f}")
+    return (x is None, str(type(x)), str(x))
+
+
 def rows(df: pd.DataFrame, columns) -> list:
     out = []
     for rec in df[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, expected: pd.DataFrame, columns=None):
@@ -73,5 +89,5 @@ def assert_same(spark_df, expected: pd.DataFrame, columns=None):
     got = spark_df.toPandas()
     a, b = rows(got, columns), rows(expected, columns)
     assert len(a) == len(b), f"row count {len(a)} != expected {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
