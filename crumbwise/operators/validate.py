@@ -204,6 +204,7 @@ def validate_stop_events(
     key_lock: bool = True,
     lock_scope: str = "batch_id",
     prior_locks: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``reject_reason`` to decoded stop events.
 
@@ -212,7 +213,9 @@ def validate_stop_events(
     passed the earlier rules, so ``M`` and ``W`` differ. Arrival after leave
     is judged on the integer values; ``lexicographic_times=True`` compares
     the raw text instead. ``prior_locks`` holds ``(scope, locked_service_key)``
-    from earlier input, which takes precedence.
+    from earlier input, which takes precedence. With ``materialize`` the
+    decoded rows are written once to the shared checkpoint folder before the
+    lock, so the lock aggregate and the rows reuse one parse of the JSON.
     """
     d = F.col
     rules = [
@@ -230,6 +233,8 @@ def validate_stop_events(
     staged = decoded.withColumn("_r1", _first(*rules))
 
     if key_lock:
+        if materialize:
+            staged = cut_lineage(staged)
         locks = first_value_per_scope(
             staged.filter(d("_r1").isNull()), lock_scope, "service_key", "_lock")
         if prior_locks is not None:

@@ -148,18 +148,23 @@ def stop_event_update_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     new version folder by this single writer and read back.
     """
     base = job_dir(spark, "stop_event_update_ingest", tables_dir)
-    v = validated_stops(spark, tables_dir)
-    write_quarantine(v, f"{base}/rejected",
-                     ["seq", "batch_id", "published_at", "value", "reject_reason"])
-    accepted = v.filter(F.col("reject_reason").isNull())
-    write_gzip_csv_by_batch(
-        stop_event_rows(accepted, keep=("batch_id",)).select(*STOP_EVENT_TABLE[1:], "batch_id"),
-        f"{base}/batch_archive")
-    trips = read_table(spark, tables_dir, "trips")
-    updated = trip_ops.update_trip_attributes(
-        trips, trip_ops.last_attributes_per_trip(trip_ops.backfill_stop_attributes(accepted)))
-    version = fresh_dir(spark, "stop_event_update_ingest/trip")
-    write_table(updated, version)
+    v = validated_stops(spark, tables_dir).persist()
+    try:
+        write_quarantine(v, f"{base}/rejected",
+                         ["seq", "batch_id", "published_at", "value", "reject_reason"])
+        accepted = v.filter(F.col("reject_reason").isNull())
+        write_gzip_csv_by_batch(
+            stop_event_rows(accepted, keep=("batch_id",)).select(*STOP_EVENT_TABLE[1:],
+                                                                 "batch_id"),
+            f"{base}/batch_archive")
+        trips = read_table(spark, tables_dir, "trips")
+        updated = trip_ops.update_trip_attributes(
+            trips,
+            trip_ops.last_attributes_per_trip(trip_ops.backfill_stop_attributes(accepted)))
+        version = fresh_dir(spark, "stop_event_update_ingest/trip")
+        write_table(updated, version)
+    finally:
+        v.unpersist()
     return spark.read.parquet(version).select(*trip_ops.TRIP_COLUMNS)
 
 
