@@ -96,3 +96,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
     return spread(df) if name in FEED_TABLES else df
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """Scan CSV files with a header and a declared schema; empty fields read as null."""
+    opts = {"header": "true", "nullValue": "", "mode": "PERMISSIVE"}
+    opts.update(options)
+    return spark.read.schema(schema).options(**opts).csv(path)
+
+
+def read_speed_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a tab-separated speed export (longitude, latitude, speed) as text columns.
+
+    The first line is a header; every field stays text so that cleaning
+    decides what parses. A trailing footer such as ``(N rows)`` becomes a
+    row with only ``x`` set and is dropped by cleaning.
+    """
+    return spark.read.schema(SPEED_ROWS).options(
+        header="true", sep="\t", nullValue=None, emptyValue="").csv(path)

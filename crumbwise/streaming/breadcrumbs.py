@@ -187,3 +187,17 @@ def read_trip_table(spark: SparkSession, out_dir: str) -> DataFrame:
     df = state.read_state(spark, f"{out_dir.rstrip('/')}/trip")
     newest = df.agg(F.max(state.EPOCH)).first()[0]
     return df.filter(F.col(state.EPOCH) == newest).select(*trip_ops.TRIP_COLUMNS)
+
+
+def start_raw_archive(messages: DataFrame, path: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Append every received message, as received, to JSON lines by ingest date.
+
+    The file sink commits each micro-batch once through its log, so a
+    restarted query never writes a batch twice.
+    """
+    out = messages.select(F.col("batch_id").alias("ingest_date"), "value")
+    w = (out.writeStream.format("json").partitionBy("ingest_date")
+         .option("path", path).option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
+    return w.start()
