@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crumbwise.functions.columns import service_date
 from crumbwise.operators import trajectory
 from crumbwise.operators import trips as trip_ops
 from crumbwise.operators.validate import (BREADCRUMB_REASONS, DEDUP_KEY,
@@ -87,8 +88,14 @@ class BreadcrumbMicroBatch:
         rejects = v.filter(F.col("reject_reason").isNotNull()).drop("vehicle_id") \
             .withColumnRenamed("vehicle_key", "vehicle_id").select(*QUARANTINE_COLUMNS)
         state.write_epoch(rejects, self.path("quarantine"), epoch_id)
-        state.write_epoch(v.filter(F.col("reject_reason").isNull()).select(*ACCEPTED_COLUMNS),
-                          self.path("accepted"), epoch_id)
+        accepted = v.filter(F.col("reject_reason").isNull()).select(*ACCEPTED_COLUMNS).withColumn(
+            "service_date", service_date("opd_date"))
+        # Accepted readings are kept by service date, so a later epoch reads only
+        # the dates it recomputes; a small (trip, date) index tells which.
+        write_partitioned(accepted.withColumn(state.EPOCH, F.lit(epoch_id).cast("bigint")),
+                          self.path("accepted"), ["service_date", state.EPOCH])
+        state.write_epoch(accepted.select("trip_id", "service_date").distinct(),
+                          self.path("trip_dates"), epoch_id)
 
     def _insert_trips(self, spark: SparkSession, accepted: DataFrame, epoch_id: int) -> None:
         current = state.latest_version(spark, self.path("trip"), epoch_id)
@@ -100,14 +107,20 @@ class BreadcrumbMicroBatch:
         state.write_epoch(trip_ops.insert_new_trips(current, firsts), self.path("trip"), epoch_id)
 
     def _refresh_dates(self, spark: SparkSession, accepted: DataFrame, epoch_id: int) -> None:
-        stored = state.upto(spark, self.path("accepted"), epoch_id).drop(state.EPOCH)
-        stored = trajectory.with_timestamps(stored)
+        index = state.upto(spark, self.path("trip_dates"), epoch_id).drop(state.EPOCH)
         touched = accepted.select("trip_id").distinct()
-        dates = stored.join(touched, "trip_id", "left_semi").select("service_date").distinct()
-        trips_on_dates = stored.join(dates, "service_date", "left_semi").select(
+        # Dates holding readings of the trips this epoch touched ...
+        dates = index.join(touched, "trip_id", "left_semi").select("service_date").distinct()
+        # ... every trip with readings on them, and every date those trips span.
+        trips_on_dates = index.join(dates, "service_date", "left_semi").select(
             "trip_id").distinct()
-        rows = stored.join(trips_on_dates, "trip_id", "left_semi").drop(
-            "service_date", "tstamp")
+        needed = index.join(trips_on_dates, "trip_id", "left_semi").select(
+            "service_date").distinct()
+        stored = (spark.read.parquet(self.path("accepted"))
+                  .filter(F.col(state.EPOCH) <= epoch_id)
+                  .join(F.broadcast(needed), "service_date", "left_semi")
+                  .drop(state.EPOCH, "service_date"))
+        rows = stored.join(trips_on_dates, "trip_id", "left_semi")
         enriched = trajectory.enrich(rows).join(dates, "service_date", "left_semi")
         table = enriched.select(*trajectory.CURATED_COLUMNS, "vehicle_id", "service_date")
         write_partitioned(table.sortWithinPartitions("trip_id", "tstamp"),
