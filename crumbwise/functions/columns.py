@@ -146,7 +146,7 @@ def great_circle_m(lat1, lon1, lat2, lon2) -> Column:
 
 
 def decode_entities(text: str | Column) -> Column:
-    """Decode the common named and numeric HTML character references."""
+    """Decode the common named and numeric HTML character entities."""
     t = col(text)
     for ref, ch in (
         ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),

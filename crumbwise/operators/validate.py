@@ -17,6 +17,7 @@ per-batch locks are aggregated map-side to one row per batch and broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +72,16 @@ def trip_partitioned(df: DataFrame, reached: Column) -> DataFrame:
     return df.withColumn("trip_key", trip_key).repartition("trip_key")
 
 
+def _materialized(df: DataFrame, how: str | None) -> DataFrame:
+    if how == "cache":
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if how == "checkpoint":
+        return cut_lineage(df)
+    if how is None:
+        return df
+    raise ValueError(f"materialize must be 'cache', 'checkpoint' or None, not {how!r}")
+
+
 def first_value_per_scope(df: DataFrame, scope: str, value: str, out: str) -> DataFrame:
     """Per ``scope``, the ``value`` of the lowest-``seq`` row: one row per scope.
 
@@ -90,7 +101,7 @@ def validate_breadcrumbs(
     date_lock: bool = True,
     prior_keys: DataFrame | None = None,
     prior_locks: DataFrame | None = None,
-    materialize: bool = True,
+    materialize: str | None = "cache",
 ) -> DataFrame:
     """Add ``reject_reason`` (and ``warned``) to decoded breadcrumbs.
 
@@ -102,11 +113,12 @@ def validate_breadcrumbs(
     ``trip_key`` and is hash-partitioned on it.
 
     The date lock needs a global pass over the rows that passed the first
-    rules, and the rows themselves are needed again after it. With
-    ``materialize`` (the default) the decoded, partitioned rows are written
-    once to the shared checkpoint folder (an eager step), so the JSON is
-    parsed and the rows shuffled a single time and later stages survive lost
-    executors without recomputing them.
+    rules, and the rows themselves are needed again after it. ``materialize``
+    keeps the decoded, partitioned rows for both uses, so the JSON is parsed
+    and the rows shuffled a single time: ``"cache"`` (the default) persists
+    them in executor memory and disk, recomputed from lineage if an executor
+    is lost; ``"checkpoint"`` writes them eagerly to the shared checkpoint
+    folder and cuts the lineage; ``None`` recomputes them for each use.
     """
     lo_lat, hi_lat = latitude_range
     lo_lon, hi_lon = longitude_range
@@ -141,10 +153,9 @@ def validate_breadcrumbs(
     )
 
     if date_lock:
-        if materialize:
-            # Both the lock aggregate and the rows below read this; without the
-            # cut each would parse the JSON and shuffle the rows again.
-            staged = cut_lineage(staged)
+        # Both the lock aggregate and the rows below read this; without it
+        # each would parse the JSON and shuffle the rows again.
+        staged = _materialized(staged, materialize)
         candidates = staged.filter(F.col("_r2").isNull() & F.col("opd_date").isNotNull())
         locks = first_value_per_scope(candidates, lock_scope, "opd_date", "_lock")
         if prior_locks is not None:
@@ -204,18 +215,18 @@ def validate_stop_events(
     key_lock: bool = True,
     lock_scope: str = "batch_id",
     prior_locks: DataFrame | None = None,
-    materialize: bool = True,
+    materialize: str | None = "cache",
 ) -> DataFrame:
     """Add ``reject_reason`` to decoded stop events.
 
     Fields are compared as raw text: an empty string is not null. The
     service-key lock takes the raw code of the first message per batch that
     passed the earlier rules, so ``M`` and ``W`` differ. Arrival after leave
-    is judged on the integer values; ``lexicographic_times=True`` compares
+    is decided on the integer values; ``lexicographic_times=True`` compares
     the raw text instead. ``prior_locks`` holds ``(scope, locked_service_key)``
-    from earlier input, which takes precedence. With ``materialize`` the
-    decoded rows are written once to the shared checkpoint folder before the
-    lock, so the lock aggregate and the rows reuse one parse of the JSON.
+    from earlier input, which takes precedence. ``materialize`` keeps the
+    decoded rows for the lock aggregate and the rows alike, as for
+    breadcrumbs, so the JSON is parsed once.
     """
     d = F.col
     rules = [
@@ -233,8 +244,7 @@ def validate_stop_events(
     staged = decoded.withColumn("_r1", _first(*rules))
 
     if key_lock:
-        if materialize:
-            staged = cut_lineage(staged)
+        staged = _materialized(staged, materialize)
         locks = first_value_per_scope(
             staged.filter(d("_r1").isNull()), lock_scope, "service_key", "_lock")
         if prior_locks is not None:

@@ -107,7 +107,8 @@ def breadcrumb_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     Keyed by vehicle, trip, stop, time and distance; a key is remembered
     until the event-time watermark passes it by ``DEDUP_HORIZON``, so state
     stays bounded while a stream runs for months. Readings without a usable
-    time pass through this step (the validation rules judge them).
+    time cannot be placed in event time and are left out (validation
+    rejects them as unusable).
     """
     base = job_dir(spark, "breadcrumb_stream_dedup", tables_dir)
     msgs = message_stream(spark, tables_dir, "crumb_messages")

@@ -62,7 +62,8 @@ class BreadcrumbMicroBatch:
         decoded = decode_breadcrumbs(batch, keep=("published_at", "value"))
         prior_keys = state.before(spark, self.path("keys"), epoch_id)
         prior_locks = state.before(spark, self.path("locks"), epoch_id)
-        v = validate_breadcrumbs(decoded, prior_keys=prior_keys, prior_locks=prior_locks)
+        v = validate_breadcrumbs(decoded, prior_keys=prior_keys, prior_locks=prior_locks,
+                                 materialize="checkpoint")
         v = v.persist()
         try:
             self._store_validation(v, prior_locks, epoch_id)

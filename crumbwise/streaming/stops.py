@@ -41,7 +41,7 @@ class StopEventMicroBatch:
         spark = batch.sparkSession
         prior_locks = state.before(spark, self.path("locks"), epoch_id)
         v = validate_stop_events(decode_stop_events(batch, keep=("published_at", "value")),
-                                 prior_locks=prior_locks).persist()
+                                 prior_locks=prior_locks, materialize="checkpoint").persist()
         try:
             # The key of the first message per batch that passed the rules before the lock.
             passed = F.col("reject_reason").isNull() | ~F.col("reject_reason").isin(_LOCK_RULES)
