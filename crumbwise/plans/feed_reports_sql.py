@@ -1,5 +1,7 @@
 """Plain SQL statements of what the feed reports and speed exports return (DuckDB)."""
 
+from crumbwise.plans.breadcrumbs_sql import DECODED_BREADCRUMBS
+
 _FEEDS = """
 SELECT 'breadcrumb' AS feed, batch_id, value FROM crumb_messages
 UNION ALL SELECT 'stop_event', batch_id, value FROM stop_messages
@@ -76,3 +78,14 @@ SELECT 'Feature' AS type,
   struct_pack(speed := speed) AS properties
 FROM ({CLEAN_SPEED_POINTS})
 """
+
+# GPS fix quality per vehicle and batch over readable messages.
+GPS_FIX_QUALITY = """
+SELECT batch_id, vehicle_key AS vehicle_id, count(*) AS readings,
+  count(*) FILTER (WHERE latitude IS NULL AND longitude IS NULL) AS no_fix,
+  count(*) FILTER (WHERE (latitude IS NULL) <> (longitude IS NULL)) AS one_coordinate,
+  count(*) FILTER (WHERE latitude < 45.2 OR latitude > 45.7 OR longitude < -124.0
+                   OR longitude > -122.0) AS outside_area,
+  avg(satellites) AS mean_satellites, avg(hdop) AS mean_hdop
+FROM ({decoded}) WHERE NOT malformed GROUP BY ALL
+""".format(decoded=DECODED_BREADCRUMBS)
