@@ -24,7 +24,9 @@ _TD = r"(?is)<td\b[^>]*>(.*?)</td>"
 
 
 def _text(c, strip: bool) -> F.Column:
-    t = decode_entities(strip_tags(c))
+    # Most cells hold plain text: skip tag and entity handling when there is none.
+    t = F.when(F.instr(c, "<") > 0, strip_tags(c)).otherwise(c)
+    t = F.when(F.instr(t, "&") > 0, decode_entities(t)).otherwise(t)
     return strip_ws(t) if strip else t
 
 
