@@ -101,7 +101,7 @@ def validate_breadcrumbs(
     date_lock: bool = True,
     prior_keys: DataFrame | None = None,
     prior_locks: DataFrame | None = None,
-    materialize: str | None = "cache",
+    materialize: str | None = None,
 ) -> DataFrame:
     """Add ``reject_reason`` (and ``warned``) to decoded breadcrumbs.
 
@@ -113,12 +113,13 @@ def validate_breadcrumbs(
     ``trip_key`` and is hash-partitioned on it.
 
     The date lock needs a global pass over the rows that passed the first
-    rules, and the rows themselves are needed again after it. ``materialize``
-    keeps the decoded, partitioned rows for both uses, so the JSON is parsed
-    and the rows shuffled a single time: ``"cache"`` (the default) persists
-    them in executor memory and disk, recomputed from lineage if an executor
-    is lost; ``"checkpoint"`` writes them eagerly to the shared checkpoint
-    folder and cuts the lineage; ``None`` recomputes them for each use.
+    rules, and the rows themselves are needed again after it. By default the
+    lock branch is recomputed: Spark prunes it to the few fields the lock
+    needs (the JSON parse included), which costs less than keeping every
+    decoded row. ``materialize="cache"`` persists the partitioned rows in
+    executor memory and disk instead, and ``"checkpoint"`` writes them
+    eagerly to the shared checkpoint folder and cuts the lineage (used per
+    stream micro-batch).
     """
     lo_lat, hi_lat = latitude_range
     lo_lon, hi_lon = longitude_range
@@ -153,8 +154,6 @@ def validate_breadcrumbs(
     )
 
     if date_lock:
-        # Both the lock aggregate and the rows below read this; without it
-        # each would parse the JSON and shuffle the rows again.
         staged = _materialized(staged, materialize)
         candidates = staged.filter(F.col("_r2").isNull() & F.col("opd_date").isNotNull())
         locks = first_value_per_scope(candidates, lock_scope, "opd_date", "_lock")
@@ -215,7 +214,7 @@ def validate_stop_events(
     key_lock: bool = True,
     lock_scope: str = "batch_id",
     prior_locks: DataFrame | None = None,
-    materialize: str | None = "cache",
+    materialize: str | None = None,
 ) -> DataFrame:
     """Add ``reject_reason`` to decoded stop events.
 
@@ -224,9 +223,8 @@ def validate_stop_events(
     passed the earlier rules, so ``M`` and ``W`` differ. Arrival after leave
     is decided on the integer values; ``lexicographic_times=True`` compares
     the raw text instead. ``prior_locks`` holds ``(scope, locked_service_key)``
-    from earlier input, which takes precedence. ``materialize`` keeps the
-    decoded rows for the lock aggregate and the rows alike, as for
-    breadcrumbs, so the JSON is parsed once.
+    from earlier input, which takes precedence. ``materialize`` is as for
+    breadcrumbs: by default the pruned lock branch is recomputed.
     """
     d = F.col
     rules = [

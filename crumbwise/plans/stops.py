@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crumbwise.functions.columns import direction_label, parse_int, service_label
 from crumbwise.operators import trips as trip_ops
 from crumbwise.operators.validate import validate_stop_events as _validate
-from crumbwise.sinks.tables import (write_gzip_csv_by_batch, write_partitioned,
+from crumbwise.sinks.tables import (staged, write_gzip_csv_by_batch, write_partitioned,
                                     write_quarantine, write_table)
 from crumbwise.sources.messages import decode_stop_events as _decode
 from crumbwise.sources.tables import read_table
@@ -102,19 +102,16 @@ def stop_event_append_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     replayed batch never duplicates rows.
     """
     base = job_dir(spark, "stop_event_append_ingest", tables_dir)
-    v = validated_stops(spark, tables_dir).persist()
-    try:
-        accepted = v.filter(F.col("reject_reason").isNull())
-        rows = stop_event_rows(accepted, keep=("batch_id",))
-        write_partitioned(rows, f"{base}/stop_event", "batch_id")
-        write_partitioned(accepted.select(F.col("batch_id").alias("ingest_date"), "value"),
-                          f"{base}/accepted_archive", "ingest_date", fmt="text")
-        write_gzip_csv_by_batch(rows.select(*STOP_EVENT_TABLE[1:], "batch_id"),
-                                f"{base}/batch_archive")
-        write_quarantine(v, f"{base}/rejected",
-                         ["seq", "batch_id", "published_at", "value", "reject_reason"])
-    finally:
-        v.unpersist()
+    v = staged(validated_stops(spark, tables_dir), f"{base}/validated")
+    accepted = v.filter(F.col("reject_reason").isNull())
+    rows = stop_event_rows(accepted, keep=("batch_id",))
+    write_partitioned(rows, f"{base}/stop_event", "batch_id")
+    write_partitioned(accepted.select(F.col("batch_id").alias("ingest_date"), "value"),
+                      f"{base}/accepted_archive", "ingest_date", fmt="text")
+    write_gzip_csv_by_batch(rows.select(*STOP_EVENT_TABLE[1:], "batch_id"),
+                            f"{base}/batch_archive")
+    write_quarantine(v, f"{base}/rejected",
+                     ["seq", "batch_id", "published_at", "value", "reject_reason"])
     return spark.read.parquet(f"{base}/stop_event").select(*STOP_EVENT_TABLE)
 
 
@@ -148,23 +145,18 @@ def stop_event_update_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     new version folder by this single writer and read back.
     """
     base = job_dir(spark, "stop_event_update_ingest", tables_dir)
-    v = validated_stops(spark, tables_dir).persist()
-    try:
-        write_quarantine(v, f"{base}/rejected",
-                         ["seq", "batch_id", "published_at", "value", "reject_reason"])
-        accepted = v.filter(F.col("reject_reason").isNull())
-        write_gzip_csv_by_batch(
-            stop_event_rows(accepted, keep=("batch_id",)).select(*STOP_EVENT_TABLE[1:],
-                                                                 "batch_id"),
-            f"{base}/batch_archive")
-        trips = read_table(spark, tables_dir, "trips")
-        updated = trip_ops.update_trip_attributes(
-            trips,
-            trip_ops.last_attributes_per_trip(trip_ops.backfill_stop_attributes(accepted)))
-        version = fresh_dir(spark, "stop_event_update_ingest/trip")
-        write_table(updated, version)
-    finally:
-        v.unpersist()
+    v = staged(validated_stops(spark, tables_dir), f"{base}/validated")
+    write_quarantine(v, f"{base}/rejected",
+                     ["seq", "batch_id", "published_at", "value", "reject_reason"])
+    accepted = v.filter(F.col("reject_reason").isNull())
+    write_gzip_csv_by_batch(
+        stop_event_rows(accepted, keep=("batch_id",)).select(*STOP_EVENT_TABLE[1:], "batch_id"),
+        f"{base}/batch_archive")
+    trips = read_table(spark, tables_dir, "trips")
+    updated = trip_ops.update_trip_attributes(
+        trips, trip_ops.last_attributes_per_trip(trip_ops.backfill_stop_attributes(accepted)))
+    version = fresh_dir(spark, "stop_event_update_ingest/trip")
+    write_table(updated, version)
     return spark.read.parquet(version).select(*trip_ops.TRIP_COLUMNS)
 
 

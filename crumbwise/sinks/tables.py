@@ -45,3 +45,15 @@ def write_gzip_csv_by_batch(df: DataFrame, path: str, batch_col: str = "batch_id
     """
     write_partitioned(df, path, batch_col, fmt="csv", header="true", compression="gzip",
                       nullValue="", emptyValue='""', timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+
+
+def staged(df: DataFrame, path: str, partition_by: str = "batch_id") -> DataFrame:
+    """Write ``df`` once as a Parquet table and return it read back.
+
+    Jobs that derive several outputs from one expensive result (validated
+    messages) stage it here instead of recomputing it per output: the table
+    sits in the job's shared folder, so later steps read only the columns
+    they need and survive lost executors without recomputing it.
+    """
+    write_partitioned(df, path, partition_by)
+    return df.sparkSession.read.parquet(path)
