@@ -61,6 +61,11 @@ class BreadcrumbMicroBatch:
         spark = batch.sparkSession
         decoded = decode_breadcrumbs(batch, keep=("published_at", "value"))
         prior_keys = state.before(spark, self.path("keys"), epoch_id)
+        if prior_keys is not None:
+            # Only keys of trips in this micro-batch can match (and trip-less keys).
+            trips_here = decoded.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
+            prior_keys = prior_keys.filter(F.col("trip_id").isNull()).unionByName(
+                prior_keys.join(trips_here, "trip_id", "left_semi"))
         prior_locks = state.before(spark, self.path("locks"), epoch_id)
         v = validate_breadcrumbs(decoded, prior_keys=prior_keys, prior_locks=prior_locks,
                                  materialize="checkpoint")
