@@ -16,6 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "crumbwise.output.dir"
+# Version of the layout of job folders and stream state; a change of layout
+# starts from fresh folders instead of resuming state written differently.
+LAYOUT_VERSION = "layout-2"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,12 +43,12 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     rerun overwrites its earlier output instead of adding to it.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/crumbwise/{job}/{digest}"
+    return f"{shared_root(spark)}/crumbwise/{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
-    return f"{shared_root(spark)}/crumbwise/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/crumbwise/{LAYOUT_VERSION}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
