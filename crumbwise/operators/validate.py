@@ -11,8 +11,9 @@ Rules are evaluated in stages because two of them depend on earlier outcomes:
 
 Breadcrumbs are hash-partitioned once on their trip. That exchange serves the
 duplicate window and every later per-trip window (lag, fill, backfill), so the
-whole validate-and-enrich job shuffles the readings a single time. The
-per-batch locks are aggregated map-side to one row per batch and broadcast.
+full readings are shuffled a single time. The per-batch locks are aggregated
+map-side to one row per batch and broadcast; by default the branch feeding
+them is recomputed, pruned to the few fields it needs.
 """
 
 from __future__ import annotations
