@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crumbwise.functions.columns import parse_int, service_date
 from crumbwise.operators import analytics
 from crumbwise.operators import trips as trip_ops
-from crumbwise.operators.trajectory import CURATED_COLUMNS, with_deltas
+from crumbwise.operators.trajectory import CURATED_COLUMNS, with_deltas, with_timestamps
 from crumbwise.plans.breadcrumbs import accepted_crumbs, enriched_crumbs, validated_crumbs
 from crumbwise.plans.stops import (accepted_stops, distinct_accepted_stops,
                                    stop_event_update_ingest, validated_stops)
@@ -69,7 +69,8 @@ def route_speed_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gps_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive readings of a trip more than two minutes apart."""
-    return analytics.signal_gaps(enriched_crumbs(spark, tables_dir))
+    # Gaps need only each reading's time: the enrichment windows are skipped.
+    return analytics.signal_gaps(with_timestamps(accepted_crumbs(spark, tables_dir)))
 
 
 def implausible_speed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def odometer_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_duty_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's readings split into sessions by 30-minute silences."""
-    return analytics.duty_sessions(enriched_crumbs(spark, tables_dir))
+    # Sessions need only each reading's time: the enrichment windows are skipped.
+    return analytics.duty_sessions(with_timestamps(accepted_crumbs(spark, tables_dir)))
 
 
 def gps_jump_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
