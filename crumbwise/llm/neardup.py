@@ -90,7 +90,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges, before = cut_lineage(edges), None
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
-        if state == before:
+        if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
@@ -190,20 +190,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
         rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
         out: list[list[np.ndarray]] = []
         for _, group in groupby(rows, key=lambda r: r[:3]):
-            _, _, _, node, copies, block, runs = zip(*group)
+            _, _, _, blocks, node, copies, block, runs = zip(*group)
             if len(node) > 1:
                 node = np.array(node, np.int64)
                 out.append([node, *link_blocks(node, np.array(copies, np.int64), [np.frombuffer(r, np.uint64) for r in runs],
-                                               np.array(block), threshold)])
+                                               np.array(block), threshold), np.array(blocks) == 1])
             if len(out) >= 1000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "links", "near"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "links", "near", "whole"])
                 out = []
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "links", "near"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "links", "near", "whole"])
 
-    found = cut_lineage(pairs.select(*place, "node", "copies", "block", "runs").repartition(*place)
-                        .sortWithinPartitions(*place).mapInArrow(linked, "node long, links long, near long"))
-    roots = components(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
+    found = cut_lineage(pairs.select(*place, "blocks", "node", "copies", "block", "runs").repartition(*place)
+                        .sortWithinPartitions(*place).mapInArrow(linked, "node long, links long, near long, whole boolean"))
+    # A group of one block is settled; links between the blocks of larger ones are still to be joined up.
+    spread = components(found.where("not whole").select(F.col("node").alias("a"), F.col("near").alias("b")))
+    roots = found.where("whole").select("node", F.col("near").alias("root")).unionByName(spread)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classed = texts.select("node", "tag", "first", "copies").join(roots, "node", "left").join(links, "node", "left")
     root = F.coalesce("root", "node")
