@@ -6,6 +6,8 @@ it runs inside whole-stage code generation and never calls into Python.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,11 +33,11 @@ def col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space, newlines and tabs included.
+    """Remove leading and trailing white space: newlines, tabs and no-break spaces included.
 
     ``trim`` only removes the space character, so a regex is used instead.
     """
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col(c), r"^[\s\u00A0]+|[\s\u00A0]+$", "")
 
 
 def parse_int(c: str | Column, dtype: str = "int") -> Column:
@@ -127,7 +129,7 @@ def direction_label(code: str | Column) -> Column:
 
 def last_word(text: str | Column) -> Column:
     """Last white-space-separated word of a text, null when there is none."""
-    w = F.regexp_extract(col(text), r"(\S+)\s*$", 1)
+    w = F.regexp_extract(col(text), r"([^\s\u00A0]+)[\s\u00A0]*$", 1)
     return F.when(w != "", w)
 
 
@@ -146,15 +148,27 @@ def great_circle_m(lat1, lon1, lat2, lon2) -> Column:
 
 
 def decode_entities(text: str | Column) -> Column:
-    """Decode the common named and numeric HTML character entities."""
-    t = col(text)
-    for ref, ch in (
-        ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-        ("&#x27;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&#160;", " "),
-    ):
-        t = F.replace(t, F.lit(ref), F.lit(ch))
-    # Ampersand last, so "&amp;lt;" becomes "&lt;" and not "<".
-    return F.replace(t, F.lit("&amp;"), F.lit("&"))
+    """Decode numeric character references and the standard named ones, in one pass.
+
+    Unknown names stay as they are. Each reference is decoded once, so
+    ``&amp;lt;`` becomes ``&lt;``.
+    """
+    named = F.create_map(*[F.lit(x) for name, code in {**name2codepoint, "apos": 39}.items()
+                           for x in (name, code)])
+
+    def decoded(piece: Column) -> Column:
+        ref = F.regexp_extract(piece, r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);", 1)
+        code = (F.when(ref.rlike("^#[xX]"), F.conv(F.substring(ref, 3, 6), 16, 10).cast("int"))
+                .when(ref.startswith("#"), F.substring(ref, 2, 7).cast("int"))
+                .when(ref != "", F.try_element_at(named, ref)))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(valid, F.concat(char, F.substring(piece, F.length(ref) + 2, F.length(piece)))
+                      ).otherwise(F.concat(F.lit("&"), piece))
+
+    pieces = F.split(col(text), "&")
+    return F.concat(F.get(pieces, F.lit(0)),
+                    F.array_join(F.transform(F.slice(pieces, 2, F.size(pieces)), decoded), ""))
 
 
 def strip_tags(text: str | Column) -> Column:

@@ -10,7 +10,7 @@ from crumbwise.sinks.tables import write_partitioned
 from crumbwise.sources import html
 from crumbwise.sources.messages import STOP_TABLE_COLUMNS
 from crumbwise.sources.tables import read_table
-from crumbwise.workspace import job_dir
+from crumbwise.workspace import fresh_dir
 
 DUMP_SCHEMA = T.StructType(
     [T.StructField("vehicle_id", T.StringType()), T.StructField("trip_id", T.StringType()),
@@ -39,7 +39,7 @@ def read_stop_dump(spark: SparkSession, path: str, multi_line: bool = False) ->
 
 def stop_page_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract every trip's stop rows from the fetched pages, write the dated JSON dump, read it back."""
-    path = job_dir(spark, "stop_page_dump", tables_dir)
+    path = fresh_dir(spark, "stop_page_dump")
     rows = html.extract_stop_tables(read_table(spark, tables_dir, "stop_pages"))
     write_stop_dump(rows, path)
     back = read_stop_dump(spark, path)
@@ -53,7 +53,7 @@ def stop_page_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each row becomes one UTF-8 JSON message with every table key plus
     ``vehicle_id`` and ``trip_id``, written as text lines per batch.
     """
-    path = job_dir(spark, "stop_page_publish", tables_dir)
+    path = fresh_dir(spark, "stop_page_publish")
     rows = html.extract_first_stop_table(read_table(spark, tables_dir, "stop_pages"))
     write_partitioned(html.to_messages(rows), path, "batch_id", fmt="text")
     return rows.select(*PUBLISHED_COLUMNS)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from crumbwise.functions.columns import direction_label, parse_int, service_label
 from crumbwise.operators import trips as trip_ops
 from crumbwise.operators.validate import validate_stop_events as _validate
-from crumbwise.sinks.tables import (staged, write_gzip_csv_by_batch, write_partitioned,
+from crumbwise.sinks.tables import (read_written, staged, write_gzip_csv_by_batch, write_partitioned,
                                     write_quarantine, write_table)
 from crumbwise.sources.messages import decode_stop_events as _decode
 from crumbwise.sources.tables import read_table
-from crumbwise.workspace import fresh_dir, job_dir
+from crumbwise.workspace import fresh_dir
 
 STOP_EVENT_TABLE = ["seq", "vehicle_number", "route_number", "direction", "service_key",
                     "trip_id"]
@@ -82,10 +82,9 @@ def stop_event_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected stop messages with their reason, partitioned by batch, and read back."""
-    path = job_dir(spark, "stop_event_quarantine", tables_dir)
+    path = fresh_dir(spark, "stop_event_quarantine")
     cols = ["seq", "batch_id", "published_at", "value", "reject_reason"]
-    write_quarantine(validated_stops(spark, tables_dir), path, cols)
-    return spark.read.parquet(path).select(*cols)
+    return write_quarantine(validated_stops(spark, tables_dir), path, cols)
 
 
 def distinct_stop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,10 +97,10 @@ def stop_event_append_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Per batch: accepted messages are archived as JSON lines by ingest date
     and as gzip CSV, rejects are quarantined with their reason, and the
-    decoded rows replace that batch's partition of ``stop_event``, so a
-    replayed batch never duplicates rows.
+    decoded rows fill that batch's partition of ``stop_event``. Every run
+    writes to a folder of its own.
     """
-    base = job_dir(spark, "stop_event_append_ingest", tables_dir)
+    base = fresh_dir(spark, "stop_event_append_ingest")
     v = staged(validated_stops(spark, tables_dir), f"{base}/validated")
     accepted = v.filter(F.col("reject_reason").isNull())
     rows = stop_event_rows(accepted, keep=("batch_id",))
@@ -112,7 +111,7 @@ def stop_event_append_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                             f"{base}/batch_archive")
     write_quarantine(v, f"{base}/rejected",
                      ["seq", "batch_id", "published_at", "value", "reject_reason"])
-    return spark.read.parquet(f"{base}/stop_event").select(*STOP_EVENT_TABLE)
+    return read_written(rows, f"{base}/stop_event").select(*STOP_EVENT_TABLE)
 
 
 def backfill_stop_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +143,7 @@ def stop_event_update_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     events is archived as gzip CSV; the updated trip table is written as a
     new version folder by this single writer and read back.
     """
-    base = job_dir(spark, "stop_event_update_ingest", tables_dir)
+    base = fresh_dir(spark, "stop_event_update_ingest")
     v = staged(validated_stops(spark, tables_dir), f"{base}/validated")
     write_quarantine(v, f"{base}/rejected",
                      ["seq", "batch_id", "published_at", "value", "reject_reason"])
@@ -155,7 +154,7 @@ def stop_event_update_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = read_table(spark, tables_dir, "trips")
     updated = trip_ops.update_trip_attributes(
         trips, trip_ops.last_attributes_per_trip(trip_ops.backfill_stop_attributes(accepted)))
-    version = fresh_dir(spark, "stop_event_update_ingest/trip")
+    version = f"{base}/trip"
     write_table(updated, version)
     return spark.read.parquet(version).select(*trip_ops.TRIP_COLUMNS)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbwise.functions.columns import event_timestamp
 from crumbwise.operators.trajectory import CURATED_COLUMNS
 from crumbwise.operators.validate import DEDUP_KEY
 from crumbwise.sources.messages import decode_breadcrumbs
@@ -22,17 +21,20 @@ from crumbwise.streaming import state
 from crumbwise.streaming import stops as stop_stream
 from crumbwise.workspace import job_dir
 
-# How long a redelivered reading is remembered, in event time.
+# How long a redelivered reading is remembered after it was published.
 DEDUP_HORIZON = "2 days"
 
 
 def message_stream(spark: SparkSession, source_dir: str, table: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` found in ``source_dir`` with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream ``table`` from ``source_dir`` with its declared schema.
+
+    Takes single files and folders of part files whose names begin with the table's.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_breadcrumb_stream(spark: SparkSession, source_dir: str, out_dir: str, trips: DataFrame,
@@ -84,8 +86,8 @@ def operating_date_lock_stream(spark: SparkSession, tables_dir: str) -> DataFram
     out = run_breadcrumb_stream(spark, tables_dir,
                                 job_dir(spark, "operating_date_lock_stream", tables_dir),
                                 read_table(spark, tables_dir, "trips"), enrich=False)
-    locks = state.read_state(spark, f"{out}/locks").select("batch_id", "locked_opd_date")
-    rejected = state.read_state(spark, f"{out}/quarantine")
+    locks = state.read_table(spark, f"{out}/locks", "batch_id date, locked_opd_date string")
+    rejected = state.read_table(spark, f"{out}/quarantine", "batch_id date, reject_reason string")
     mism = rejected.filter(F.col("reject_reason") == "operating_date_mismatch").groupBy(
         "batch_id").agg(F.count("*").alias("mismatches"))
     return locks.join(mism, "batch_id", "left").select(
@@ -105,18 +107,19 @@ def breadcrumb_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breadcrumb readings with redelivered copies dropped, using bounded state.
 
     Keyed by vehicle, trip, stop, time and distance; a key is remembered
-    until the event-time watermark passes it by ``DEDUP_HORIZON``, so state
-    stays bounded while a stream runs for months. Readings without a usable
-    time cannot be placed in event time and are left out (validation
-    rejects them as unusable).
+    until the watermark on the publish time passes it by ``DEDUP_HORIZON``, so
+    state stays bounded while a stream runs for months. The publish time
+    follows arrival, so a reading with a wrong date of its own never
+    makes others late. Messages that cannot be decoded are compared by their text.
     """
     base = job_dir(spark, "breadcrumb_stream_dedup", tables_dir)
     msgs = message_stream(spark, tables_dir, "crumb_messages")
-    d = decode_breadcrumbs(msgs).withColumn(
-        "event_time", event_timestamp("opd_date", "act_time").cast("timestamp"))
-    timed = d.filter(F.col("event_time").isNotNull())
-    deduped = (timed.withWatermark("event_time", DEDUP_HORIZON)
-               .dropDuplicatesWithinWatermark(DEDUP_KEY))
+    unreadable = F.when(F.coalesce(*DEDUP_KEY[1:]).isNull(), F.col("value"))
+    decoded = (decode_breadcrumbs(msgs, keep=("published_at", "value"))
+               .withColumn("published", F.col("published_at").cast("timestamp"))
+               .withColumn("unreadable", unreadable))
+    deduped = (decoded.withWatermark("published", DEDUP_HORIZON)
+               .dropDuplicatesWithinWatermark([*DEDUP_KEY, "unreadable"]))
     cols = ["seq", "batch_id", *DEDUP_KEY]
     q = (deduped.select(*cols).writeStream.format("parquet")
          .option("path", f"{base}/readings").option("checkpointLocation", f"{base}/checkpoint")

@@ -1,8 +1,9 @@
 """Writers for curated tables, quarantines and archives.
 
-Every writer is idempotent: partitioned tables use dynamic partition
-overwrite, so rerunning a batch replaces exactly the partitions it produces
-and leaves the others untouched; unpartitioned outputs overwrite the folder.
+Partitioned tables use dynamic partition overwrite: loading a batch again
+replaces exactly the partitions it produces and leaves the others untouched.
+A job over its whole input writes to a folder of its own run instead, so
+nothing of an earlier input can remain in its result.
 """
 
 from __future__ import annotations
@@ -27,14 +28,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> No
     df.write.mode("overwrite").options(**options).format(fmt).save(path)
 
 
-def write_quarantine(validated: DataFrame, path: str, columns: list[str]) -> None:
-    """Rejected messages with their reason, untouched, partitioned by batch.
+def read_written(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """What ``df`` was written as at ``path``; an output without rows reads as an empty table."""
+    return df.sparkSession.read.schema(df.schema).options(**options).format(fmt).load(path)
+
+
+def write_quarantine(validated: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Rejected messages with their reason, untouched, partitioned by batch; read back.
 
     Rerunning a batch replaces that batch's partition, so each message is
     written once however often the run repeats.
     """
     rejects = validated.filter(validated["reject_reason"].isNotNull()).select(*columns)
     write_partitioned(rejects, path, "batch_id")
+    return read_written(rejects, path).select(*columns)
 
 
 def write_gzip_csv_by_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
@@ -56,4 +63,4 @@ def staged(df: DataFrame, path: str, partition_by: str = "batch_id") -> DataFram
     they need and survive lost executors without recomputing it.
     """
     write_partitioned(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return read_written(df, path)

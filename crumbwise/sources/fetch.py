@@ -9,6 +9,7 @@ a retried task would fetch again.
 
 from __future__ import annotations
 
+import http.client
 import os
 import urllib.error
 import urllib.request
@@ -52,7 +53,7 @@ def url_fetch(url: str, timeout: float = 30.0) -> tuple[int | None, str | None,
             return r.status, r.read().decode("utf-8"), None
     except urllib.error.HTTPError as e:
         return e.code, None, f"HTTP {e.code}"
-    except (urllib.error.URLError, TimeoutError, OSError) as e:
+    except (OSError, http.client.HTTPException, ValueError) as e:  # ValueError: a body that is not UTF-8
         return None, None, ("timeout" if isinstance(e, TimeoutError) else str(e))
 
 

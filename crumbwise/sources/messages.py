@@ -41,9 +41,21 @@ STOP_EVENT_COLUMNS = STOP_TABLE_COLUMNS + ["vehicle_id", "trip_id"]
 STOP_EVENT_JSON = T.StructType([T.StructField(c, T.StringType()) for c in STOP_EVENT_COLUMNS])
 
 
+# One pair of braces and nothing around it: the form of nearly every message.
+FLAT_OBJECT = r"^\s*\{[^{}]*\}\s*$"
+
+
 def is_json_object(value) -> F.Column:
-    """True when the text is a JSON object; ``json_object_keys`` is null otherwise."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the whole text is one JSON object.
+
+    ``json_object_keys`` reads the first object and ignores what follows, so
+    texts with further braces are also parsed as the only element of an array.
+    """
+    text = F.col(value) if isinstance(value, str) else value
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull()
+                      & F.when(text.rlike(FLAT_OBJECT), True).otherwise(
+                          text.rlike(r"\}\s*$") & alone), F.lit(False))
 
 
 def decode_breadcrumbs(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -58,7 +70,7 @@ def decode_breadcrumbs(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     # Parse once in its own projection: fields below sit inside conditional
     # expressions, where Spark would otherwise parse the text once per use.
     parsed = messages.select(
-        "*", F.json_object_keys("value").alias("_keys"),
+        "*", F.when(is_json_object("value"), F.json_object_keys("value")).alias("_keys"),
         F.from_json("value", BREADCRUMB_JSON).alias("_j"))
     malformed = F.col("_keys").isNull()
     fields = []
@@ -66,6 +78,9 @@ def decode_breadcrumbs(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         v = F.col("_j")[key]
         if isinstance(dtype, T.DoubleType):
             v = finite(v)
+        if isinstance(dtype, T.StringType):
+            # Numbers and objects also decode to text; only a quoted value counts.
+            v = F.when(F.col("value").rlike(rf'"{key}"\s*:\s*"'), v)
         fields.append(F.when(~malformed, v).alias(name))
     return parsed.select(
         "seq",
@@ -86,7 +101,7 @@ def decode_stop_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     in ``keep`` are carried along unchanged.
     """
     parsed = messages.select(
-        "*", F.json_object_keys("value").isNull().alias("malformed"),
+        "*", (~is_json_object("value")).alias("malformed"),
         F.from_json("value", STOP_EVENT_JSON).alias("_j"))
     malformed = F.col("malformed")
     return parsed.select(

@@ -70,35 +70,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Feed tables whose rows carry text to parse; worth spreading over every core.
+# Set to spread every feed table over so many tasks, for files that Spark cannot split.
+INPUT_TASKS_CONF = "crumbwise.input.tasks"
 FEED_TABLES = {"crumb_messages", "stop_messages", "stop_pages"}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than cores over all of them.
-
-    A large input already splits into many more tasks than cores and is left
-    alone; a small file with one row group would otherwise be parsed by one
-    or two tasks.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``tables_dir`` with its declared schema.
 
     The Parquet scan prunes columns and pushes filters down, so callers only
-    pay for the columns they select. Feed tables are spread over all cores
-    when the files give too few splits.
+    pay for the columns they select.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df) if name in FEED_TABLES else df
+    tasks = spark.conf.get(INPUT_TASKS_CONF, None)
+    return df.repartition(int(tasks)) if tasks and name in FEED_TABLES else df
 
 
 def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:

@@ -41,6 +41,10 @@ QUARANTINE_COLUMNS = ["seq", "batch_id", "vehicle_id", "published_at", "value",
                       "reject_reason"]
 
 
+POSITION_SCHEMA = ("vehicle_id int, seq long, tstamp timestamp_ntz, latitude double, longitude double, "
+                   "speed double, trip_id long")
+
+
 class BreadcrumbMicroBatch:
     """``foreachBatch`` handler keeping all state in tables under ``out_dir``.
 
@@ -113,7 +117,10 @@ class BreadcrumbMicroBatch:
         state.write_epoch(trip_ops.insert_new_trips(current, firsts), self.path("trip"), epoch_id)
 
     def _refresh_dates(self, spark: SparkSession, accepted: DataFrame, epoch_id: int) -> None:
-        index = state.upto(spark, self.path("trip_dates"), epoch_id).drop(state.EPOCH)
+        index = state.upto(spark, self.path("trip_dates"), epoch_id)
+        if index is None:  # no reading has been accepted yet
+            return
+        index = index.drop(state.EPOCH)
         touched = accepted.select("trip_id").distinct()
         # Dates holding readings of the trips this epoch touched ...
         dates = index.join(touched, "trip_id", "left_semi").select("service_date").distinct()
@@ -186,17 +193,20 @@ def start_breadcrumb_stream(messages: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_breadcrumb_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/breadcrumb")
+    return state.read_table(spark, f"{out_dir.rstrip('/')}/breadcrumb",
+                            f"{POSITION_SCHEMA}, service_date date")
 
 
 def read_positions(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = state.read_state(spark, f"{out_dir.rstrip('/')}/positions")
+    df = state.read_table(spark, f"{out_dir.rstrip('/')}/positions",
+                          f"{POSITION_SCHEMA}, service_date date, {state.EPOCH} long")
     newest = df.agg(F.max(state.EPOCH)).first()[0]
     return df.filter(F.col(state.EPOCH) == newest).drop(state.EPOCH, "service_date")
 
 
 def read_route_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    part = spark.read.parquet(f"{out_dir.rstrip('/')}/route_windows")
+    part = state.read_table(spark, f"{out_dir.rstrip('/')}/route_windows",
+                            "route_id int, window_start timestamp_ntz, readings long, speed_sum double")
     return part.groupBy("route_id", "window_start").agg(
         F.sum("readings").alias("readings"),
         (F.sum("speed_sum") / F.sum("readings")).alias("mean_speed"))

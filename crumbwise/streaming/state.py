@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crumbwise.sinks.tables import write_partitioned
 
@@ -35,6 +36,13 @@ def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         return None
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from a table; empty when no micro-batch had rows for it."""
+    df = read_state(spark, path)
+    return spark.createDataFrame([], schema) if df is None else df.select(
+        *[f.name for f in T.StructType.fromDDL(schema).fields])
+
+
 def before(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
     """State written by epochs earlier than ``epoch_id`` (pruned by partition)."""
     df = read_state(spark, path)

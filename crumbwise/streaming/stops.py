@@ -27,6 +27,10 @@ _LOCK_RULES = ["malformed", "missing_direction", "missing_trip_number", "missing
                "missing_route", "invalid_direction", "invalid_service_key"]
 
 
+STOP_EVENT_SCHEMA = ("seq long, vehicle_number int, route_number int, direction string, "
+                     "service_key string, trip_id long")
+
+
 class StopEventMicroBatch:
     """``foreachBatch`` handler keeping all state in tables under ``out_dir``."""
 
@@ -70,7 +74,10 @@ class StopEventMicroBatch:
         if current is None:
             current = self.trips.select(*trip_ops.TRIP_COLUMNS)
         touched = accepted.select(parse_int("trip_id", "bigint").alias("_t")).distinct()
-        stored = state.upto(spark, self.path("accepted"), epoch_id).drop(state.EPOCH)
+        stored = state.upto(spark, self.path("accepted"), epoch_id)
+        if stored is None:  # no event has been accepted yet
+            return
+        stored = stored.drop(state.EPOCH)
         events = stored.join(touched, parse_int(stored["trip_id"], "bigint") == touched["_t"],
                              "left_semi")
         last = trip_ops.last_attributes_per_trip(trip_ops.backfill_stop_attributes(events))
@@ -90,7 +97,7 @@ def start_stop_event_stream(messages: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_stop_event_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/stop_event").select(*STOP_EVENT_TABLE)
+    return state.read_table(spark, f"{out_dir.rstrip('/')}/stop_event", STOP_EVENT_SCHEMA)
 
 
 def read_trip_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -113,13 +113,12 @@ def test_stop_stream_equals_batch(spark, tables_dir, tmp_path):
 
 def test_stream_dedup_drops_redeliveries(spark, tables_dir):
     kept = streams.breadcrumb_stream_dedup(spark, tables_dir)
-    cols = ["vehicle_id", "trip_id", "stop_id", "act_time", "meters"]
-    assert kept.count() == kept.select(*cols).distinct().count()
-    timed = duck(tables_dir, f"""
-        SELECT count(*) AS n FROM (SELECT DISTINCT vehicle_id, trip_id, stop_id, act_time, meters
-        FROM ({breadcrumbs_sql.DECODED_BREADCRUMBS}) WHERE NOT malformed AND act_time IS NOT NULL
-        AND try_strptime(opd_date, '%d%b%Y:%H:%M:%S') IS NOT NULL)""")
-    assert kept.count() == int(timed.n[0])
+    # Messages without any key field count as copies only when their text is the same.
+    distinct = duck(tables_dir, f"""
+        SELECT count(*) AS n FROM (SELECT DISTINCT d.vehicle_id, trip_id, stop_id, act_time, meters,
+          CASE WHEN coalesce(trip_id, stop_id, act_time, meters) IS NULL THEN value END
+        FROM ({breadcrumbs_sql.DECODED_BREADCRUMBS}) d JOIN crumb_messages USING (seq))""")
+    assert kept.count() == kept.select("seq").distinct().count() == int(distinct.n[0])
 
 
 @pytest.mark.parametrize("name", ["breadcrumb_stream_ingest", "latest_vehicle_positions",
