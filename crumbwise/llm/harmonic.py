@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ CAPACITY = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 # Distinct white-space-separated chunks whose ids a worker process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 # Control characters that str.split() parts at but the tokenizer keeps inside a chunk.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
@@ -76,18 +77,32 @@ def token_ids(path: str, texts: list[str]) -> Iterator[np.ndarray]:
     """Ids of each text, by a tokenizer that drops white space and never joins across it.
 
     Such a tokenizer gives a text the ids of its chunks between white space,
-    so each distinct chunk is encoded once and remembered.
+    so each distinct chunk is encoded once and remembered. It also lowers case
+    and parts letters from marks, so few chunks are new to the encoder.
     """
     tokenizer, known = _tokenizer(path)
     encode = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
     chunked = [text.split() for text in texts]
     if len(known) > REMEMBERED:
         known.clear()
-    new = list({c for chunks in chunked for c in chunks if c not in known})
+    # A new chunk is a word in lower case and a mark after it, as far as it has that form.
+    parts = {}
+    for chunks in chunked:
+        for chunk in chunks:
+            if chunk not in known and chunk not in parts:
+                word, mark = (chunk[:-1], chunk[-1:]) if chunk[-1] in ".," else (chunk, "")
+                if word.isalpha():
+                    word = word.lower() if word.isascii() else word
+                    parts[chunk] = (word, mark) if mark else (word,)
+                else:
+                    parts[chunk] = (chunk,)
+    new = list({part for own in parts.values() for part in own if part not in known})
     for i in range(0, len(new), 20_000):
         some = new[i:i + 20_000]
-        for chunk, coded in zip(some, encode(some, add_special_tokens=False)):
-            known[chunk] = np.array(coded.ids, "<u4").tobytes()
+        for part, coded in zip(some, encode(some, add_special_tokens=False)):
+            known[part] = array("I", coded.ids).tobytes()
+    for chunk, own in parts.items():
+        known[chunk] = b"".join([known[part] for part in own])
     for text, chunks in zip(texts, chunked):
         if ODD_SPACE.search(text):
             yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
