@@ -91,7 +91,7 @@ def token_ids(path: str, texts: list[str]) -> Iterator[np.ndarray]:
         for chunk in chunks:
             if chunk not in known and chunk not in parts:
                 word, mark = (chunk[:-1], chunk[-1:]) if chunk[-1] in ".," else (chunk, "")
-                if word.isalpha():
+                if word.lower().isalpha():
                     word = word.lower() if word.isascii() else word
                     parts[chunk] = (word, mark) if mark else (word,)
                 else:
