@@ -96,7 +96,7 @@ class Codec:
                 a, before = made_a[1], made_a[2]
             else:
                 b, before = made_b[0], made_b[2] + 0.5
-        if len(self.pairs) > 4 * REMEMBERED:
+        if len(self.pairs) > REMEMBERED:
             self.pairs.clear()
         self.pairs[left, right] = ok
         return ok
