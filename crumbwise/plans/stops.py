@@ -39,12 +39,12 @@ def distinct_accepted_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Grouped on the payload text with map-side partial aggregation, so a
     payload redelivered many times costs one row per partition in the shuffle.
+    Copies have equal fields, which are decoded again after the grouping.
     """
-    a = accepted_stops(spark, tables_dir)
-    fields = [c for c in a.columns if c != "value"]
-    first = a.groupBy("value").agg(F.min_by(F.struct(*fields), "seq").alias("e"),
-                                   F.count("*").alias("copies"))
-    return first.select("e.*", "value", "copies")
+    first = accepted_stops(spark, tables_dir).groupBy("value").agg(
+        F.min("seq").alias("seq"), F.min_by("batch_id", "seq").alias("batch_id"),
+        F.min_by("published_at", "seq").alias("published_at"), F.count("*").alias("copies"))
+    return _decode(first, keep=("published_at", "value", "copies"))
 
 
 def stop_event_rows(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

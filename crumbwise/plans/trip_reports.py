@@ -15,7 +15,7 @@ from crumbwise.operators import trips as trip_ops
 from crumbwise.operators.trajectory import CURATED_COLUMNS, with_deltas, with_timestamps
 from crumbwise.plans.breadcrumbs import accepted_crumbs, enriched_crumbs, validated_crumbs
 from crumbwise.plans.stops import (accepted_stops, distinct_accepted_stops,
-                                   stop_event_update_ingest, validated_stops)
+                                   update_trip_attributes, validated_stops)
 from crumbwise.sources.tables import read_table
 
 
@@ -122,14 +122,10 @@ def gps_jump_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.gps_jump_filter(accepted_crumbs(spark, tables_dir))
 
 
-def _updated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stop_event_update_ingest(spark, tables_dir)
-
-
 def trip_duration_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and longest trip duration per route and direction."""
     t = _trips_of(spark, tables_dir).select("trip_id", "duration_seconds")
-    stored = _updated_trips(spark, tables_dir).filter(
+    stored = update_trip_attributes(spark, tables_dir).filter(
         F.col("route_id").isNotNull() & F.col("direction").isNotNull())
     return t.join(stored.select("trip_id", "route_id", "direction"), "trip_id").groupBy(
         "route_id", "direction").agg(
@@ -140,7 +136,7 @@ def trip_duration_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, vehicles and readings per route and service day."""
     t = _trips_of(spark, tables_dir).select("trip_id", "vehicle_id", "service_date", "readings")
-    stored = _updated_trips(spark, tables_dir).filter(F.col("route_id").isNotNull())
+    stored = update_trip_attributes(spark, tables_dir).filter(F.col("route_id").isNotNull())
     return t.join(stored.select("trip_id", "route_id"), "trip_id").groupBy(
         "route_id", "service_date").agg(
         F.count("*").alias("trips"), F.countDistinct("vehicle_id").alias("vehicles"),

@@ -136,8 +136,7 @@ class BreadcrumbMicroBatch:
         rows = stored.join(trips_on_dates, "trip_id", "left_semi")
         enriched = trajectory.enrich(rows).join(dates, "service_date", "left_semi")
         table = enriched.select(*trajectory.CURATED_COLUMNS, "vehicle_id", "service_date")
-        write_partitioned(table.sortWithinPartitions("trip_id", "tstamp"),
-                          self.path("breadcrumb"), "service_date")
+        write_partitioned(table, self.path("breadcrumb"), "service_date", order_by=("trip_id", "tstamp"))
         refreshed = read_breadcrumb_table(spark, self.out).join(
             dates, "service_date", "left_semi")
         self._update_positions(spark, refreshed, dates, epoch_id)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from crumbwise.plans import breadcrumbs_sql, stops_sql
 from crumbwise.plans import ingest as q
 from crumbwise.plans import ingest_sql as sql
+from crumbwise.sinks.tables import write_partitioned
 from crumbwise.sources import snapshot
 from oracle import assert_same, duck
 
 
 def snapshot_body_as_text():
-    from pyspark.sql import functions as F
     return F.col("body").alias("value")
 
 CASES = [
@@ -67,3 +68,11 @@ def test_snapshot_round_trip_keeps_readings(spark):
     back = snapshot.read_snapshot_lines(
         snapshot.snapshot_lines(df).select(snapshot_body_as_text()))
     assert sorted(r.key for r in back.collect()) == ["7", 'x"y']
+
+
+def test_files_follow_the_data_not_the_tasks(spark, scratch):
+    rows = spark.range(0, 4000, numPartitions=40).withColumn("day", F.col("id") % 5)
+    write_partitioned(rows, f"{scratch}/days", "day", order_by=("id",))
+    back = spark.read.parquet(f"{scratch}/days")
+    assert back.count() == 4000
+    assert len(back.inputFiles()) <= 10
