@@ -56,6 +56,34 @@ def trip_table(enriched: DataFrame) -> DataFrame:
         "distance_m", "mean_speed", "max_speed")
 
 
+def peak_in_service(trips: DataFrame) -> DataFrame:
+    """Per service day: distinct vehicles, the most in service at once, and the first such moment.
+
+    A vehicle's overlapping trips count as one spell. Starts and ends are
+    summed per second first, so a day's running count reads at most one row
+    for each second of the day, whatever the fleet's size.
+    """
+    own = Window.partitionBy("service_date", "vehicle_id").orderBy("first_tstamp", "last_tstamp", "trip_id")
+    earlier = F.max("last_tstamp").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    spells = (trips.where("vehicle_id is not null")
+              .withColumn("fresh", F.coalesce(F.col("first_tstamp") > earlier, F.lit(True)).cast("int"))
+              .withColumn("spell", F.sum("fresh").over(own))
+              .groupBy("service_date", "vehicle_id", "spell")
+              .agg(F.min("first_tstamp").alias("start"), F.max("last_tstamp").alias("end")))
+    zero, one = F.lit(0), F.lit(1)
+    moments = spells.select("service_date", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), one.alias("starts"), zero.alias("ends"),
+                 (F.col("spell") == 1).cast("int").alias("vehicles")),
+        F.struct(F.col("end").alias("at"), zero.alias("starts"), one.alias("ends"), zero.alias("vehicles")))))
+    moments = moments.groupBy("service_date", "at").agg(*[F.sum(c).alias(c) for c in ("starts", "ends", "vehicles")])
+    so_far = Window.partitionBy("service_date").orderBy("at")
+    # A vehicle still counts in the second in which its trip ends.
+    busy = F.sum("starts").over(so_far) - F.sum("ends").over(so_far) + F.col("ends")
+    return moments.withColumn("busy", busy).groupBy("service_date").agg(
+        F.sum("vehicles").alias("vehicles"), F.max("busy").alias("peak_vehicles"),
+        F.min_by("at", F.struct(-F.col("busy"), "at")).alias("peak_start"))
+
+
 def vehicle_daily_activity(trips: DataFrame) -> DataFrame:
     """Per (vehicle, service day): trips, readings, service span and distance."""
     return trips.groupBy("vehicle_id", "service_date").agg(

@@ -10,6 +10,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crumbwise.functions.columns import EARTH_RADIUS_M, finite
 from crumbwise.workspace import cut_lineage
 
 # Side of a clustering cell in degrees, about 20 m of latitude.
@@ -118,3 +119,68 @@ def travel_time_model(trips: DataFrame, holdout: float = HOLDOUT_FRACTION,
         "trip_id", "route_id", "direction", "service_key", "start_hour",
         F.col("duration_seconds").cast("bigint").alias("duration_seconds"),
         "predicted_seconds", "split")
+
+
+# Held-out parts of the trips that the duration model is judged on, one after the other.
+SPLITS = 5
+
+
+def duration_model_metrics(trips: DataFrame, splits: int = SPLITS) -> DataFrame:
+    """Held-out error of a duration model and of the training mean, per split.
+
+    Split ``k`` holds out the trips whose id leaves ``k`` modulo ``splits``.
+    The model is a ridge regression on route, direction, service type, start
+    hour, and route with start hour. Missing values are a category of their
+    own; values unseen in training count as none of the known. A split
+    without training trips has no errors.
+    """
+    cats = ["route_id", "direction", "service_key", "start_hour"]
+    known = trips.where("start_time is not null and end_time is not null").withColumn(
+        "start_hour", F.floor(F.col("start_time") / 3600))
+    data = cut_lineage(known.select(
+        F.pmod("trip_id", F.lit(splits)).cast("int").alias("split"),
+        *[F.coalesce(F.col(c).cast("string"), F.lit("missing")).alias(c) for c in cats],
+        (F.col("end_time") - F.col("start_time")).cast("double").alias("seconds"))
+        .withColumn("route_hour", F.concat_ws("/", "route_id", "start_hour")))
+    cats = [*cats, "route_hour"]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features"),
+        LinearRegression(labelCol="seconds", predictionCol="predicted", regParam=1.0)])
+    sizes = {r.split: r["count"] for r in data.groupBy("split").count().collect()}
+    out = data.sparkSession.createDataFrame(
+        [], "split int, train_trips bigint, test_trips bigint, rmse double, baseline_rmse double")
+    for k, held_out in sorted(sizes.items()):
+        train, test = data.where(F.col("split") != k), data.where(F.col("split") == k)
+        mean = train.agg(F.avg("seconds")).first()[0]
+        judged = model.fit(train).transform(test) if mean is not None else test.withColumn(
+            "predicted", F.lit(None).cast("double"))
+        off = [F.sqrt(F.avg((guess - F.col("seconds")) ** 2)) for guess in (F.col("predicted"), F.lit(mean).cast("double"))]
+        out = out.unionByName(judged.agg(off[0].alias("rmse"), off[1].alias("baseline_rmse")).select(
+            F.lit(k).alias("split"), F.lit(sum(sizes.values()) - held_out).cast("bigint").alias("train_trips"),
+            F.lit(held_out).cast("bigint").alias("test_trips"), "rmse", "baseline_rmse"))
+    return out
+
+
+def stop_position_check(calls: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Distance of each call's reported position from the median fix of buses standing at its stop.
+
+    A fix belongs to a stop if its trip was calling there at that time, and
+    counts once per stop. Positions come in a plane and are turned to degrees.
+    """
+    fixes = fixes.select("fix_id", "trip_id", "act_time", finite("latitude").alias("latitude"),
+                         finite("longitude").alias("longitude")).dropna()
+    visits = calls.select("trip_id", "location_id", "arrive_time", "leave_time").dropna().distinct()
+    standing = fixes.join(visits, "trip_id").where("act_time between arrive_time and leave_time").select(
+        "location_id", "fix_id", "latitude", "longitude").distinct()
+    learned = standing.groupBy("location_id").agg(
+        F.count("*").alias("fixes"), F.median("latitude").alias("learned_latitude"),
+        F.median("longitude").alias("learned_longitude"))
+    x = F.radians(F.lit(-123) + (finite("x_coordinate") - 7640000) / 260000)
+    y = F.radians(F.lit(45.3) + (finite("y_coordinate") - 680000) / 360000)
+    lat, lon = F.radians("learned_latitude"), F.radians("learned_longitude")
+    chord = F.sin((y - lat) / 2) ** 2 + F.cos(y) * F.cos(lat) * F.sin((x - lon) / 2) ** 2
+    return calls.join(learned, "location_id", "left").select(
+        "event_id", "location_id", F.coalesce("fixes", F.lit(0)).cast("bigint").alias("fixes"),
+        "learned_latitude", "learned_longitude", (2 * EARTH_RADIUS_M * F.asin(F.sqrt(chord))).alias("distance_m"))

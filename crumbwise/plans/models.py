@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crumbwise.operators import analytics, models
 from crumbwise.plans.breadcrumbs import enriched_crumbs
-from crumbwise.plans.stops import stop_event_update_ingest
+from crumbwise.plans.stops import update_trip_attributes
+from crumbwise.sources.tables import read_table
 
 
 def stop_position_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,6 +23,17 @@ def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     summary = analytics.trip_table(enriched_crumbs(spark, tables_dir)).select(
         "trip_id", "first_tstamp", "duration_seconds")
-    stored = stop_event_update_ingest(spark, tables_dir).select(
+    stored = update_trip_attributes(spark, tables_dir).select(
         "trip_id", "route_id", "direction", "service_key")
     return models.travel_time_model(summary.join(stored, "trip_id"))
+
+
+def travel_time_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the duration model predicts held-out trips, against always saying the mean."""
+    return models.duration_model_metrics(read_table(spark, tables_dir, "measured_trips"))
+
+
+def stop_position_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each stop event's reported position lies from where buses stand at that stop."""
+    return models.stop_position_check(read_table(spark, tables_dir, "stop_calls"),
+                                      read_table(spark, tables_dir, "stop_fixes"))

@@ -55,6 +55,34 @@ FETCH_LOG = T.StructType([
 
 FLEET_ROSTER = T.StructType([T.StructField("vehicle_id", T.StringType())])
 
+MEASURED_TRIPS = T.StructType([
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("route_id", T.LongType()),
+    T.StructField("direction", T.StringType()),
+    T.StructField("service_key", T.StringType()),
+    T.StructField("service_date", T.DateType()),
+    T.StructField("start_time", T.IntegerType()),
+    T.StructField("end_time", T.IntegerType()),
+])
+
+STOP_CALLS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("arrive_time", T.IntegerType()),
+    T.StructField("leave_time", T.IntegerType()),
+    T.StructField("x_coordinate", T.DoubleType()),
+    T.StructField("y_coordinate", T.DoubleType()),
+])
+
+STOP_FIXES = T.StructType([
+    T.StructField("fix_id", T.LongType()),
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("act_time", T.IntegerType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "crumb_messages": CRUMB_MESSAGES,
     "stop_messages": STOP_MESSAGES,
@@ -63,6 +91,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "trips": TRIPS,
     "fetch_log": FETCH_LOG,
     "fleet_roster": FLEET_ROSTER,
+    "measured_trips": MEASURED_TRIPS,
+    "stop_calls": STOP_CALLS,
+    "stop_fixes": STOP_FIXES,
 }
 
 

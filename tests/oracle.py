@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["crumb_messages", "stop_pages", "stop_messages", "speed_rows", "trips",
-          "fetch_log", "fleet_roster"]
+          "fetch_log", "fleet_roster", "measured_trips", "stop_calls", "stop_fixes"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
