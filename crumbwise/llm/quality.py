@@ -5,10 +5,12 @@ back on the same host. Lines are normalised and hashed, and the distinct
 documents of each host that hold a line are counted. Lines above the limit
 are removed; a document that loses most of its words with them is rejected.
 
-Copies of one document are not boilerplate, so they count once: what tells
-documents apart is the smallest hash of their three-word windows, which
-copies with small edits still share. Everything is built from DataFrame
-functions; a text is parsed once and only counts and line hashes move on.
+Copies of one document are not boilerplate, so they count once. Documents are
+told apart by their whole texts. Copies with small edits are recognised by
+samples of their three-word windows, drawn from all over the text: one whole
+sample must agree, which a shared passage alone hardly achieves. Everything is
+built from DataFrame functions; a text is parsed once and only counts and
+hashes move on.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
+SAMPLES = 4
+SAMPLE_WINDOWS = 16
 
 
 def words_of(text: Column) -> Column:
@@ -59,11 +63,27 @@ def _repeated_words(ranked: Column) -> Column:
         at.alias("last"), (s["total"] + F.least(F.lit(3), at - s["last"])).alias("total")), lambda s: s["total"])
 
 
+def _samples(hashes: Column) -> Column:
+    """Digests of samples of a text's windows, from their distinct hashes in order.
+
+    The hashes are dealt into classes, and the smallest of each class are a
+    sample. A class with too few windows gives none: it would say too little.
+    """
+    lowest = F.slice(hashes, 1, 2 * SAMPLES * SAMPLE_WINDOWS)
+
+    def sample(k: Column) -> Column:
+        return F.slice(F.filter(lowest, lambda h: F.pmod(h, F.lit(SAMPLES)) == k), 1, SAMPLE_WINDOWS)
+
+    samples = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), sample)
+    return F.transform(F.filter(samples, lambda s: F.size(s) == SAMPLE_WINDOWS), lambda s: F.xxhash64(s))
+
+
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add word, symbol and repetition counts of each whole text, its lines and its identity.
+    """Add word, symbol and repetition counts of each whole text, its lines and what tells it apart.
 
     A null text has no words. ``lines`` holds hash and word characters of
-    each distinct line with a word; ``identity`` is equal for copies.
+    each distinct line with a word; ``identity`` is equal for equal texts, and
+    texts with small differences have some of their ``samples`` in common.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda line: _bare(line) != "")
@@ -78,12 +98,28 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_symbols": (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long"),
             "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
             "n_repeat_words": _repeated_words(F.col("__ranked")).cast("long"),
-            "identity": F.coalesce(F.get("__ranked", F.lit(0))["hash"], F.xxhash64(t)),
+            "identity": F.xxhash64(t),
+            "samples": _samples(F.array_distinct(F.col("__ranked")["hash"])),
             "lines": F.array_distinct(F.transform("__lines", lambda line: F.struct(
                 line_hash(line).alias("hash"), F.length(_bare(line)).alias("chars")))),
         }).drop("__words", "__lines", "__hashes", "__ranked"))
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """``original`` for each text (``__host``, ``identity``) that shares a sample with another text of its host.
+
+    Texts take the smallest name among those they share a sample with. The
+    second time joins copies that had different samples left after their edits.
+    """
+    dealt = texts.select("__host", "identity", F.explode("samples").alias("sample")).distinct()
+    shared = dealt.groupBy("__host", "sample").agg(F.min("identity").alias("least"), F.count("*").alias("n")).where("n > 1")
+    linked = cut_lineage(dealt.join(shared.drop("n"), ["__host", "sample"]))
+    first = linked.groupBy("__host", "identity").agg(F.min("least").alias("original"))
+    least = linked.join(first, ["__host", "identity"]).groupBy("__host", "sample").agg(F.min("original").alias("original"))
+    return cut_lineage(linked.join(least, ["__host", "sample"]).groupBy("__host", "identity")
+                       .agg(F.min("original").alias("original")))
+
+
 def judge(docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = 10,
           max_share: float = 0.02, max_removed: float = 0.5) -> DataFrame:
     """One verdict per row of ``docs``: its columns without the text, its counts and the decision.
@@ -101,8 +137,15 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", min_documen
                           .withColumn("__row", F.monotonically_increasing_id()))
     lines = counted.select("__row", "__host", "identity", F.explode("lines").alias("line")).select(
         "__row", "__host", "identity", "line.*")
-    hosts = counted.select("__host", "identity").distinct().groupBy("__host").agg(F.count("*").alias("documents"))
-    common = (lines.select("__host", "hash", "identity").distinct()
+    originals = _originals(counted)
+
+    def once(rows: DataFrame) -> DataFrame:
+        """The distinct rows when copies go by the name of their original."""
+        named = rows.distinct().join(originals, ["__host", "identity"], "left")
+        return named.withColumn("identity", F.coalesce("original", "identity")).drop("original").distinct()
+
+    hosts = once(counted.select("__host", "identity")).groupBy("__host").agg(F.count("*").alias("documents"))
+    common = (once(lines.select("__host", "hash", "identity"))
               .groupBy("__host", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") > min_documents)
               .join(hosts, "__host").where(F.col("holders") > max_share * F.col("documents")).select("__host", "hash"))
     removed = (lines.join(common, ["__host", "hash"]).groupBy("__row")
@@ -110,7 +153,7 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", min_documen
     gone = F.coalesce("removed_chars", F.lit(0))
     return (counted.join(removed, "__row", "left").withColumn("base_failed", base)
             .withColumn("kept", ~base & (gone <= max_removed * F.col("word_chars")))
-            .drop("__row", "__host", "identity", "lines", "removed_chars"))
+            .drop("__row", "__host", "identity", "samples", "lines", "removed_chars"))
 
 
 def clean(docs: DataFrame, text: str = "text", key: str = "doc_id", **limits) -> DataFrame:

@@ -103,6 +103,29 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert not any("notice" in t for t in kept.values()) and kept[200] == copy
 
 
+def test_pages_that_share_a_long_notice_count_one_by_one(spark):
+    own = lambda rng, n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    rows = []
+    for site in range(5):
+        rng = random.Random(site)
+        notice = own(rng, 80)
+        rows += [(len(rows) + k, f"{own(rng, 12)}\n{notice}", f"site{site}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert quality.judge(docs).where("kept").count() == 0
+
+
+def test_copies_with_small_edits_are_no_boilerplate(spark):
+    rng = random.Random(7)
+    lines = [[f"w{rng.randrange(10 ** 6)}" for _ in range(20)] for _ in range(15)]
+    rows = []
+    for k in range(200):
+        edited = [list(line) for line in lines]
+        edited[rng.randrange(15)][rng.randrange(20)] = f"x{k}"
+        rows.append((k, "\n".join(map(" ".join, edited)), "site"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert quality.judge(docs).where("kept").count() == 200
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{k}" for k in range(7)]
     table = shards.lookup_table(names, 1009)
