@@ -4,6 +4,10 @@ Boilerplate (menus, notices, licence footers) shows in how often a line comes
 back on the same host. Lines are normalised and hashed, and the distinct
 documents of each host that hold a line are counted. Lines above the limit
 are removed; a document that loses most of its words with them is rejected.
+Short lines recur by chance, the more so the larger the host, so their limit
+grows with it. Long lines do not, so a fixed number of documents is enough
+for them on hosts of any size. It leaves room for copies of one document with
+so many edits that they count as several.
 
 Copies of one document are not boilerplate, so they count once. Documents are
 told apart by their whole texts. Copies with small edits are recognised by
@@ -25,6 +29,7 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
+LONG_LINE = 40
 SAMPLES = 4
 SAMPLE_WINDOWS = 16
 
@@ -121,11 +126,13 @@ def _originals(texts: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = 10,
-          max_share: float = 0.02, max_removed: float = 0.5) -> DataFrame:
+          max_share: float = 0.02, max_documents: int = 100, max_removed: float = 0.5) -> DataFrame:
     """One verdict per row of ``docs``: its columns without the text, its counts and the decision.
 
     A line is boilerplate when more than ``min_documents`` distinct documents
-    of its host hold it, and more than ``max_share`` of them. ``base_failed``
+    of its host hold it, and more than ``max_share`` of them; for a line of
+    ``LONG_LINE`` characters or more, white space aside, more than
+    ``max_documents`` are enough whatever their share. ``base_failed``
     marks texts that are short or repeat themselves; ``kept`` is false for
     those and for texts of which boilerplate makes up over ``max_removed``.
     ``removed_lines`` has the hashes of the lines to remove. Rows without a
@@ -145,9 +152,12 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", min_documen
         return named.withColumn("identity", F.coalesce("original", "identity")).drop("original").distinct()
 
     hosts = once(counted.select("__host", "identity")).groupBy("__host").agg(F.count("*").alias("documents"))
-    common = (once(lines.select("__host", "hash", "identity"))
-              .groupBy("__host", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") > min_documents)
-              .join(hosts, "__host").where(F.col("holders") > max_share * F.col("documents")).select("__host", "hash"))
+    long = F.col("chars") >= LONG_LINE
+    common = (once(lines.select("__host", "hash", "identity", long.alias("long")))
+              .groupBy("__host", "hash", "long").agg(F.count("*").alias("holders")).where(F.col("holders") > min_documents)
+              .join(hosts, "__host").where(
+                  (F.col("long") & (F.col("holders") > max_documents)) | (F.col("holders") > max_share * F.col("documents")))
+              .select("__host", "hash").distinct())
     removed = (lines.join(common, ["__host", "hash"]).groupBy("__row")
                .agg(F.sum("chars").alias("removed_chars"), F.collect_set("hash").alias("removed_lines")))
     gone = F.coalesce("removed_chars", F.lit(0))

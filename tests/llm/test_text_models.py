@@ -126,6 +126,18 @@ def test_copies_with_small_edits_are_no_boilerplate(spark):
     assert quality.judge(docs).where("kept").count() == 200
 
 
+def test_long_lines_go_however_large_the_host(spark):
+    rng = random.Random(9)
+    own = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    notice = own(80)
+    rows = [(k, f"{own(60)}\n{notice}" if k < 120 else f"{own(60)}\nRead more" if k < 240 else own(60), "site")
+            for k in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.removed_lines for r in quality.judge(docs).collect()}
+    assert all(got[k] for k in range(120))
+    assert not any(got[k] for k in range(120, 7000))  # "Read more" is short and in under 2% of the documents
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{k}" for k in range(7)]
     table = shards.lookup_table(names, 1009)
