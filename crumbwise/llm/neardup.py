@@ -20,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbwise.llm.text import Words, extended, mix, shingles, text_slices
@@ -152,19 +152,19 @@ def link_blocks(nodes: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], b
             return links, root
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD,
-                    recall: float = RECALL) -> DataFrame:
-    """``key``, ``tag``, ``class_id`` and ``n_links`` of every row of ``docs``.
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
 
-    ``class_id`` is the smallest key among all rows linked to a row, directly
-    or through others; ``n_links`` counts the other rows similar to it, equal
-    ones included. ``tag`` is a digest of the text. Null texts count as empty.
-    Texts shorter than five words are compared as one run; texts without
-    words are linked to equal ones only.
+
+def _classes(docs: DataFrame, text: str, key: str, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Key and ``tag`` of every row, and each distinct text with the ``root`` that its class has in common.
+
+    Texts are told apart by their digest and classes by their root; keys may
+    be null or repeated, and only name the results.
     """
     bands, rows = choose_bands(threshold, recall)
     whole = F.coalesce(F.col(text), F.lit(""))
-    sketched = cut_lineage(_mapped(docs.select(F.col(key).alias("key"), F.unhex(F.md5(whole.cast("binary"))).alias("tag"),
+    sketched = cut_lineage(_mapped(docs.select(F.col(key).alias("key"), _digest(text).alias("tag"),
                                                whole.alias("__text")),
                                    "bands", "array<long>", lambda t: band_hashes(t, bands, rows)))
     texts = cut_lineage(sketched.groupBy("tag").agg(F.min("key").alias("first"), F.count("*").alias("copies"),
@@ -177,8 +177,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     candidates = groups.join(sizes, "root").join(texts.select("node", "tag", "first", "copies"), "node")
 
-    own = docs.select(F.col(key).alias("first"), F.unhex(F.md5(whole.cast("binary"))).alias("tag"), whole.alias("__text"))
-    sets = _mapped(own.join(candidates, ["first", "tag"]).select("node", "copies", "root", "blocks", "__text")
+    own = docs.select(F.col(key).alias("__key"), _digest(text).alias("__tag"), whole.alias("__text"))
+    same = (F.col("__tag") == F.col("tag")) & F.col("__key").eqNullSafe(F.col("first"))
+    sets = _mapped(own.join(candidates, same).select("node", "copies", "root", "blocks", "__text")
                    .dropDuplicates(["node"]), "runs", "binary", run_sets)
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     pairs = (sets.withColumn("block", block)
@@ -208,20 +209,37 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     roots = found.where("whole").select("node", F.col("near").alias("root")).unionByName(spread)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classed = texts.select("node", "tag", "first", "copies").join(roots, "node", "left").join(links, "node", "left")
-    root = F.coalesce("root", "node")
-    names = classed.groupBy(root.alias("root")).agg(F.min("first").alias("class_id"))
-    classed = classed.withColumn("root", root).join(names, "root").select(
-        "tag", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sketched.select(F.col("key").alias(key), "tag").join(classed, "tag").select(key, "tag", "class_id", "n_links")
+    return sketched.select("key", "tag"), classed.select(
+        "tag", "first", F.coalesce("root", "node").alias("root"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD,
+                    recall: float = RECALL) -> DataFrame:
+    """``key``, ``tag``, ``class_id`` and ``n_links`` of every row of ``docs``.
+
+    ``class_id`` is the smallest key among all rows linked to a row, directly
+    or through others, and null if none of them has a key; ``n_links`` counts
+    the other rows similar to it, equal ones included. ``tag`` is a digest of
+    the text. Null texts count as empty. Texts shorter than five words are
+    compared as one run; texts without words are linked to equal ones only.
+    """
+    rows, classed = _classes(docs, text, key, threshold, recall)
+    names = classed.groupBy("root").agg(F.min("first").alias("class_id"))
+    return rows.join(classed.join(names, "root"), "tag").select(F.col("key").alias(key), "tag", "class_id", "n_links")
 
 
 def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Keep one document of each class of near duplicates, that of the smallest key; same columns."""
-    kept = near_duplicates(docs, text, key).where(F.col(key).eqNullSafe(F.col("class_id"))).select(
-        F.col(key).alias("__key"), F.col("tag").alias("__own")).distinct()
-    tag = F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
-    return (docs.withColumn("__tag", tag).join(kept, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__tag") == F.col("__own")))
-            .dropDuplicates(["__key"]).select(*docs.columns))
+    """Keep one document of each class of near duplicates, that of the smallest key; same columns.
+
+    Documents without a key are kept where no near duplicate has one.
+    """
+    _, classed = _classes(docs, text, key, THRESHOLD, RECALL)
+    best = F.min(F.struct(F.col("first").isNull(), "first", "tag")).alias("best")
+    kept = classed.groupBy("root").agg(best).select(F.col("best.first").alias("__key"), F.col("best.tag").alias("__own"))
+    return (docs.withColumn("__tag", _digest(text))
+            .join(kept, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__tag") == F.col("__own")))
+            .dropDuplicates(["__tag"]).select(*docs.columns))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         assert got[k].class_id == min(seen)
 
 
+def test_one_of_each_class_whatever_the_keys(spark):
+    rng = random.Random(10)
+    own = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    alone = [" ".join(own(60)) for _ in range(20)]
+    base = own(60)
+    near = [" ".join([*base, f"x{k}"]) for k in range(3)]
+    rows = [(None, t) for t in alone[:10]] + [(7, t) for t in alone[10:]]     # different texts, no key or the same
+    rows += [(None, alone[0]), (7, alone[10]), *((None, t) for t in near)]    # copies and near copies of them
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in neardup.one_of_each(docs).collect()]
+    assert len(kept) == 21 and set(alone) < set(kept) and len(set(near) & set(kept)) == 1
+    links = {r.tag: r.n_links for r in neardup.near_duplicates(docs).collect()}
+    assert sorted(links.values()) == [0] * 18 + [1] * 2 + [2] * 3
+
+
 def test_patterns_find_identifiers_without_a_plain_format(spark):
     # Made-up numbers and addresses.
     rows = [(k, f"please write to account k{k}@mail.example.com today") for k in range(20)]
