@@ -74,12 +74,12 @@ def _samples(hashes: Column) -> Column:
     The hashes are dealt into classes, and the smallest of each class are a
     sample. A class with too few windows gives none: it would say too little.
     """
-    lowest = F.slice(hashes, 1, 2 * SAMPLES * SAMPLE_WINDOWS)
+    def dealt(lowest: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda k: F.slice(
+            F.filter(lowest, lambda h: F.pmod(h, F.lit(SAMPLES)) == k), 1, SAMPLE_WINDOWS))
 
-    def sample(k: Column) -> Column:
-        return F.slice(F.filter(lowest, lambda h: F.pmod(h, F.lit(SAMPLES)) == k), 1, SAMPLE_WINDOWS)
-
-    samples = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), sample)
+    # As the element of an array, the lowest hashes are found once and not again for each sample.
+    samples = F.transform(F.array(F.slice(hashes, 1, 2 * SAMPLES * SAMPLE_WINDOWS)), dealt)[0]
     return F.transform(F.filter(samples, lambda s: F.size(s) == SAMPLE_WINDOWS), lambda s: F.xxhash64(s))
 
 
