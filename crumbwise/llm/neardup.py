@@ -38,7 +38,7 @@ COLUMNS = 4096
 def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL, most: int = MAX_HASHES) -> tuple[int, int]:
     """Bands and rows per band: the most selective choice that finds ``recall`` of pairs at the threshold."""
     for rows in range(most, 0, -1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** rows)) if threshold < 1 else 1
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows)) if threshold < 1 else 1
         if bands * rows <= most:
             return bands, rows
     raise ValueError("no number of bands reaches this recall with so few hashes")
@@ -103,7 +103,7 @@ def components(edges: DataFrame) -> DataFrame:
         edges = cut_lineage(smaller.select("e.*").where("a > b").distinct())
 
 
-def _shared(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
+def shared_sizes(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of every row set with every column set."""
     def coded(sets):
         flat = np.concatenate(sets)
@@ -134,7 +134,7 @@ def link_blocks(nodes: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], b
     """For texts of one block, or of two to compare with each other: linked documents and a linked root."""
     one = np.flatnonzero(blocks == blocks.min())
     other = one if blocks.min() == blocks.max() else np.flatnonzero(blocks == blocks.max())
-    shared = _shared([sets[i] for i in one], [sets[i] for i in other])
+    shared = shared_sizes([sets[i] for i in one], [sets[i] for i in other])
     sizes = np.array([len(s) for s in sets], np.float32)
     linked = shared >= np.float32(threshold - 1e-6) * (sizes[one][:, None] + sizes[other] - shared)
     if one is other:
