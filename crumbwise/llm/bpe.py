@@ -15,6 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -23,15 +24,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbwise.llm.text import extended, text_slices
+from crumbwise.llm.text import WordTable, extended, text_slices
 from crumbwise.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
 # How the vocabulary's texts are split into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACE_RUN = re.compile(r"\s ")
-# Distinct chunks and compatible pairs that a worker process remembers.
-REMEMBERED = 700_000
+# Words and compatible pairs that a worker process remembers, and the longest word among them.
+REMEMBERED, LONGEST = 250_000, 64
 DECODED_AT_ONCE = 1 << 20
 
 
@@ -75,7 +76,8 @@ class Codec:
         self.matches.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
-        self.inner: dict[str, bytes] = {}
+        # What follows a single space, up to the next, with that space.
+        self.chunks = WordTable(self._chunks, b" ")
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``left`` then ``right`` survive merging; kept in the pair table.
@@ -135,30 +137,44 @@ class Codec:
         """Ids, packed, of a text that is split into words first."""
         out = []
         for word in WORDS.findall(text):
-            ids = self.inner.get(word)
+            ids = self.words.get(word)
             if ids is None:
                 ids = array("i", self.encode_word(word if word.isascii() else word.encode("utf-8", "replace").decode("latin-1"))).tobytes()
-                self.inner[word] = ids
+                if len(word) <= LONGEST:
+                    if len(self.words) > REMEMBERED:
+                        self.words.clear()
+                    self.words[word] = ids
             out.append(ids)
         return b"".join(out)
 
+    def _chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._words(" " + chunk) for chunk in chunks]
+        return np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids], np.int64)
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as packed 32-bit numbers."""
         if self.specials and any(t in text for t in self.special):
-            return b"".join(self.special[t].to_bytes(4, "little") if t in self.special else self.encode(t)
+            return b"".join(self.special[t].to_bytes(4, "little") if t in self.special else self._words(t)
                             for t in self.specials.split(text) if t)
-        for cache in (self.words, self.inner):
-            if len(cache) > REMEMBERED:
-                cache.clear()
-        if SPACE_RUN.search(text):
-            return self._words(text)
-        # Words never reach over a single space, so a text is the sum of its chunks.
-        first, *chunks = text.split(" ")
-        words = self.words
-        for chunk in chunks:
-            if chunk not in words:
-                words[chunk] = self._words(" " + chunk)
-        return self._words(first) + b"".join(map(words.__getitem__, chunks))
+        return self._words(text)
+
+    def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text.
+
+        Words never reach over a single space, so most texts are the sum of the chunks between
+        spaces, and each distinct chunk is encoded once.
+        """
+        words, ids, written = self.chunks.ids(texts)
+        out = []
+        for text, first, last in zip(texts.to_pylist(), words.bounds[:-1], words.bounds[1:]):
+            if SPACE_RUN.search(text) or (self.specials and any(t in text for t in self.special)):
+                out.append(np.frombuffer(self.encode(text), "<u4"))
+                continue
+            # The first chunk has no space before it, and a last space has no chunk behind it.
+            head = text.partition(" ")[0]
+            parts = [self._words(head), ids[written[first + bool(head)]:written[last]].tobytes(), self._words(" " if text.endswith(" ") else "")]
+            out.append(np.frombuffer(b"".join(parts), "<u4"))
+        return out
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         """Texts of consecutive runs of ids, each up to the next of ``ends``."""
@@ -194,9 +210,9 @@ def encode(docs: DataFrame, path: str, text: str = "text", into: str = "ids") ->
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
         for batch, texts in text_slices(batches, "__text"):
-            ids = [own.encode(t) for t in texts.to_pylist()]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            ids = own.encode_texts(texts)
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view("<i4")))
             rest = [n for n in batch.schema.names if n != "__text"]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in rest), lists], [*rest, into])
 
@@ -219,11 +235,33 @@ def decode(docs: DataFrame, path: str, ids: str = "ids", into: str = "decoded")
     return kept.mapInArrow(decoded, extended(kept.schema, f"`{into}` string"))
 
 
+def with_digests(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """Replace a text column by its number of ids and by digests of the ids and of the text decoded from them.
+
+    One step encodes and decodes, so neither ids nor texts leave it: ``n_tokens``,
+    ``ids_sha256`` of the decimal ids joined by commas, and ``decoded_sha256``.
+    """
+    more = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    kept = docs.drop(text, *more)
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(path)
+        digest = lambda data: sha256(data).hexdigest()
+        for batch, texts in text_slices(batches, "__text"):
+            ids = own.encode_texts(texts)
+            sizes = [len(i) for i in ids]
+            decoded = own.decode(np.concatenate(ids), np.cumsum(sizes))
+            rest = [n for n in batch.schema.names if n != "__text"]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[n] for n in rest), pa.array(sizes, pa.int64()),
+                 pa.array([digest(",".join(map(str, i.tolist())).encode()) for i in ids]), pa.array([digest(t.encode()) for t in decoded])],
+                [*rest, *more])
+
+    return (docs.withColumn("__text", F.col(text)).select(*kept.columns, "__text")
+            .mapInArrow(digested, extended(kept.schema, "n_tokens long, ids_sha256 string, decoded_sha256 string")))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Token count of each document, and digests of its ids and of the text decoded from them."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    coded = decode(encode(docs, path), path)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return with_digests(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"), path)

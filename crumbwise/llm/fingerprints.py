@@ -77,9 +77,14 @@ def likeness(a: str, b: str) -> float:
     return shared / (len(x) + len(y) - shared)
 
 
+def fingerprint(text: str | None) -> str:
+    """The fingerprint of a whole text; null counts as empty."""
+    return b64encode(winnow(text or "").tobytes()).decode()
+
+
 @F.pandas_udf(T.StringType())
 def _fingerprints(texts: pd.Series) -> pd.Series:
-    return texts.fillna("").map(lambda t: b64encode(winnow(t).tobytes()).decode())
+    return texts.fillna("").map(fingerprint)
 
 
 @F.pandas_udf(T.DoubleType())

@@ -15,9 +15,7 @@ incomplete sequence per class, and those few pieces are packed first-fit.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,20 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crumbwise.llm.text import text_slices
+from crumbwise.llm.text import WordTable, text_slices
 from crumbwise.sources.tables import table_path
 from crumbwise.workspace import cut_lineage
 
 CAPACITY = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-# Distinct white-space-separated chunks whose ids a worker process remembers.
-REMEMBERED = 1_000_000
-# Control characters that str.split() parts at but the tokenizer keeps inside a chunk.
-ODD_SPACE = re.compile("[\x1c-\x1f]")
+# Words of letters that are encoded as one text.
+TOGETHER = 256
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
-_loaded: dict[str, tuple] = {}
+_loaded: dict[str, WordEncoder] = {}
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY, slack: float = 0.02) -> list[int]:
@@ -61,55 +57,51 @@ def piece_lengths(tokens: int, capacity: int = CAPACITY, slack: float = 0.02) ->
     return out
 
 
-def _tokenizer(path: str) -> tuple:
-    if path not in _loaded:
+class WordEncoder:
+    """Ids of texts by a tokenizer file whose tokens know word ends: it drops white space and never joins across it."""
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _loaded[path] = tokenizer, {}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.table = WordTable(self.encode)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has."""
+        batch = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
+        # Letters alone are one word for the tokenizer, so many go in one text and part at their word ends.
+        plain = np.array([word.lower().isalpha() for word in words], bool)
+        letters = [word for word, alone in zip(words, plain) if alone]
+        runs = [" ".join(letters[k:k + TOGETHER]) for k in range(0, len(letters), TOGETHER)]
+        ids = np.array([i for coded in batch(runs, add_special_tokens=False) for i in coded.ids], "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(letters):
+            plain[:], ids, ends = False, ids[:0], ends[:0]
+        others = [coded.ids for coded in batch([w for w, alone in zip(words, plain) if not alone], add_special_tokens=False)]
+        sizes = np.empty(len(words), np.int64)
+        sizes[plain], sizes[~plain] = np.diff(ends, prepend=0), [len(i) for i in others]
+        out, of_plain = np.empty(sizes.sum(), "<u4"), np.repeat(plain, sizes)
+        out[of_plain], out[~of_plain] = ids, [i for own in others for i in own]
+        return out, sizes
+
+    def texts(self, texts: pa.Array) -> list[np.ndarray]:
+        words, ids, written = self.table.ids(texts)
+        edges = written[words.bounds]
+        return [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
+
+
+def word_encoder(path: str) -> WordEncoder:
+    if path not in _loaded:
+        _loaded[path] = WordEncoder(path)
     return _loaded[path]
 
 
-def token_ids(path: str, texts: list[str]) -> Iterator[np.ndarray]:
-    """Ids of each text, by a tokenizer that drops white space and never joins across it.
-
-    Such a tokenizer gives a text the ids of its chunks between white space,
-    so each distinct chunk is encoded once and remembered. It also lowers case
-    and parts letters from marks, so few chunks are new to the encoder.
-    """
-    tokenizer, known = _tokenizer(path)
-    encode = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
-    chunked = [text.split() for text in texts]
-    if len(known) > REMEMBERED:
-        known.clear()
-    # A new chunk is a word in lower case and a mark after it, as far as it has that form.
-    parts = {}
-    for chunks in chunked:
-        for chunk in chunks:
-            if chunk not in known and chunk not in parts:
-                word, mark = (chunk[:-1], chunk[-1:]) if chunk[-1] in ".," else (chunk, "")
-                if word.lower().isalpha():
-                    word = word.lower() if word.isascii() else word
-                    parts[chunk] = (word, mark) if mark else (word,)
-                else:
-                    parts[chunk] = (chunk,)
-    new = list({part for own in parts.values() for part in own if part not in known})
-    for i in range(0, len(new), 20_000):
-        some = new[i:i + 20_000]
-        for part, coded in zip(some, encode(some, add_special_tokens=False)):
-            known[part] = array("I", coded.ids).tobytes()
-    for chunk, own in parts.items():
-        known[chunk] = b"".join([known[part] for part in own])
-    for text, chunks in zip(texts, chunked):
-        if ODD_SPACE.search(text):
-            yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        else:
-            yield np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<u4")
-
-
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """Tokenize every whole text, end it with the end id and cut it into pieces.
@@ -119,9 +111,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key
     and empty texts give one piece, the end id.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = word_encoder(tokenizer)
         for batch, texts in text_slices(batches, "text"):
             rows, columns = [], ([], [], [], [])
-            for row, ids in enumerate(token_ids(tokenizer, texts.to_pylist())):
+            for row, ids in enumerate(own.texts(texts)):
                 data, at = ids.astype("<u4").tobytes() + END_ID.to_bytes(4, "little"), 0
                 for length in piece_lengths(len(data) // 4, capacity):
                     rows.append(row)

@@ -8,7 +8,7 @@ executor and run gives the same ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +117,41 @@ class Words:
         self.hashes = mix(self.hashes + (self.ends - self.starts).astype(np.uint64))
 
 
+class WordTable:
+    """Ids of words by their hash, in a table of fixed size where a newer word takes the place of an older one.
+
+    ``encode`` gives the ids of a list of distinct words, one after the other,
+    and how many each has. Memory stays bounded however many words there are.
+    """
+
+    SLOTS, KEPT_IDS = 1 << 21, 1 << 23
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], separators: bytes = WHITE_SPACE):
+        self.encode, self.separators = encode, separators
+        self.hashes, self.begins, self.sizes = (np.zeros(self.SLOTS, kind) for kind in (np.uint64, np.int64, np.int32))
+        self.kept = np.zeros(0, "<u4")
+
+    def ids(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words of ``texts``, their ids, and where the ids of each word begin; new words are encoded once."""
+        if len(self.kept) > self.KEPT_IDS:
+            self.hashes[:], self.kept = 0, self.kept[:0]
+        words, raw = Words(texts, self.separators), text_bytes(texts)[0]
+        slots = (words.hashes % np.uint64(self.SLOTS)).astype(np.int64)
+        begins, sizes = self.begins[slots], self.sizes[slots]
+        new = np.flatnonzero(self.hashes[slots] != words.hashes)
+        _, first, which = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+        first = new[first]
+        ids, counts = self.encode([raw[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first])])
+        starts = len(self.kept) + np.cumsum(counts) - counts
+        begins[new], sizes[new] = starts[which], counts[which]
+        self.kept = np.concatenate([self.kept, ids])
+        # Of new words that share a slot one stays, with all its figures.
+        used, one = np.unique(slots[first], return_index=True)
+        self.hashes[used], self.begins[used], self.sizes[used] = words.hashes[first[one]], starts[one], counts[one]
+        written = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return words, self.kept[np.arange(written[-1]) + np.repeat(begins - written[:-1], sizes)], written
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words, and the range of each text.
 

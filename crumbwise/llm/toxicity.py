@@ -266,23 +266,31 @@ def train(texts: list[str], toxic: list[int], steps: int = 240, batch: int = 192
     return ToxicityModel(_log_odds(e, y, np.ones(len(y), bool)), net)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                  max_texts: int = 3000, max_chars: int = 16_000_000) -> ToxicityModel:
     """Train on a bounded sample of labelled texts, half of each class as far as there are enough.
 
-    The sample takes texts in the order of a hash of ``key``, so it is the
-    same in every run. ``max_texts`` bounds the rows and ``max_chars`` the
-    text that the driver holds; rows without a label or text are left out.
+    The sample is drawn from ``labels`` alone, in the order of a hash of ``key``, so it is the
+    same in every run; only its texts are then fetched from ``docs``. ``max_texts`` bounds the rows
+    and ``max_chars`` the text that the driver holds. Texts longer than a 256th
+    of that are left out one by one. Rows without a label or text do not count; without any
+    labelled text every text scores as clean. Where only one of the sampled classes
+    has a text left, an error is raised.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"),
-                            F.xxhash64(F.col(key).cast("string")).alias("rank")).where(
-        "label in (0, 1) and text is not null")
-    halves = [known.where(F.col("label") == k).orderBy("rank", F.xxhash64("text")).limit(max_texts // 2) for k in (0, 1)]
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    rank = F.xxhash64(F.col("key").cast("string"))
+    halves = [known.where(F.col("label") == k).withColumn("rank", rank).orderBy("rank", "key").limit(max_texts // 2) for k in (0, 1)]
+    chosen = halves[0].unionByName(halves[1]).distinct()
     order = Window.partitionBy("label").orderBy("rank", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
-    rows = (halves[0].unionByName(halves[1])
-            .withColumn("chars", F.sum(F.length("text")).over(order))
-            .where(F.col("chars") <= max_chars // 2)
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= max_chars // 256)
+            .join(F.broadcast(chosen), "key")
+            .withColumn("chars", F.sum(F.length("text")).over(order)).withColumn("texts", F.count("*").over(order))
+            .where((F.col("chars") <= max_chars // 2) & (F.col("texts") <= max_texts // 2))
             .select("rank", "text", "label").collect())
+    found = {r.label for r in rows}
+    missing = {r.label for r in chosen.select("label").distinct().collect()} - found
+    if found and missing:
+        raise ValueError(f"no text of at most {max_chars // 256} characters is labelled {missing.pop()} among those sampled")
     rows.sort(key=lambda r: (r.rank, r.text))
     return train([r.text for r in rows], [r.label for r in rows])
 
@@ -307,12 +315,10 @@ def held_out(key: str):
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
 
-def corpus_model(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> ToxicityModel:
+def corpus_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Train on the labelled documents of a corpus that are not held out."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents")) if docs is None else docs
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    labels = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id"))
-    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    docs, labels = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~held_out("doc_id")))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crumbwise.llm import bpe, chat, fingerprints, harmonic, neardup, private
@@ -59,15 +60,30 @@ def test_bpe_equals_the_library():
     path = os.path.join(TOKENIZERS, bpe.VOCABULARY)
     own, library, rng = bpe.Codec(path), Tokenizer.from_file(path), random.Random(3)
     parts = [" ", "  ", "\n", "the", "ing", "é", "\x1c", "\xa0", "'s", "12", "<|endoftext|>", ".", "日本", "😀", "aaaa", "\x00"]
-    texts = ["", *("".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000))]
-    for text in texts:
-        ids = np.frombuffer(own.encode(text), "<i4")
+    texts = ["", " ", " a", "a ", *("".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000))]
+    texts += [" ".join(rng.choices(["stone", "Rivers,", "né", "a\nb"], k=rng.randint(1, 9))) for _ in range(300)]
+    for text, ids in zip(texts, own.encode_texts(pa.array(texts))):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
         assert own.decode(ids, np.array([len(ids)])) == [text]
 
 
+@needs_files
+def test_word_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    path, rng = os.path.join(TOKENIZERS, harmonic.VOCABULARY), random.Random(4)
+    library = Tokenizer.from_file(path)
+    parts = [" ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "Stone", "the", ",", ".", "É", "ß", "İ", "e\u0301", "日本", "😀", "'s", "12", "<|endoftext|>",
+             "\x00", "ǅ", "ª", "Ω"]
+    texts = ["", *("".join(rng.choices(parts, k=rng.randint(1, 15))) for _ in range(4000))]
+    for text, ids in zip(texts, harmonic.WordEncoder(path).texts(pa.array(texts))):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @needs_files
 def test_packing_loses_no_token(spark):
+    from tokenizers import Tokenizer
+
     rng = random.Random(5)
     texts = [None, "", "\x1c odd", *(" ".join(rng.choices(["stone", "Rivers,", "né"], k=rng.choice([1, 50, 3000, 9000])))
                                      for _ in range(60))]
@@ -76,7 +92,8 @@ def test_packing_loses_no_token(spark):
     got = harmonic.pack(harmonic.cut_documents(docs, path)).toPandas().sort_values(["sequence_id", "offset"])
     ends = got.groupby("sequence_id").length.cumsum()
     assert (ends - got.length == got.offset).all() and ends.max() <= harmonic.CAPACITY
-    coded = dict(enumerate(harmonic.token_ids(path, [t or "" for t in texts])))
+    library = Tokenizer.from_file(path)
+    coded = {k: np.array(library.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(texts)}
     for doc, pieces in got.sort_values("start").groupby("doc_id"):
         ids = np.append(coded[doc], harmonic.END_ID).astype("<u4")
         assert pieces.start.tolist() == [0, *pieces.length.cumsum()[:-1]] and pieces.length.sum() == len(ids)

@@ -46,6 +46,23 @@ def test_toxicity_keeps_rows_and_clashing_columns(spark):
     assert toxicity.score_toxicity(spark.createDataFrame([], DOCS), model).count() == 0
 
 
+def test_toxicity_sample_leaves_out_long_texts_one_by_one(spark):
+    rng = random.Random(9)
+    # A made-up insult stands in for toxic language.
+    rows = [(k, _sentences(rng, 30, ["blarghead"] * 9 * (k % 2))) for k in range(80)] + [(90, None), (91, "no label"), (91, "no label")]
+    labels = spark.createDataFrame([(k, k % 2, "x") for k in range(80)] + [(90, 1, "x"), (92, 0, "x"), (5, None, "x"), (3, 1, "x")],
+                                   "doc_id long, toxic int, text string")
+    more_labels = labels.unionByName(spark.createDataFrame([(200, 0, "x"), (201, 1, "x")], labels.schema))
+    fit = lambda more: toxicity.fit_toxicity(spark.createDataFrame(rows + more, "doc_id long, text string"), more_labels,
+                                             max_chars=256 * 1000)
+    new = pa.array([_sentences(rng, 30), _sentences(rng, 30) + " blarghead"])
+    plain, long = fit([]).score(new), fit([(200, "river " * 300), (201, "blarghead " * 300)]).score(new)
+    assert plain.tolist() == long.tolist() and plain[0] < 0.5 < plain[1]
+    with pytest.raises(ValueError, match="labelled 1"):
+        toxicity.fit_toxicity(spark.createDataFrame([(0, "fine"), (1, "x" * 2000)], "doc_id long, text string"), labels, max_chars=256 * 1000)
+    assert toxicity.fit_toxicity(labels.where("false"), labels).score(new).max() < 0.5
+
+
 @pytest.mark.parametrize("url, host, path, rule", [
     ("HTTP://WWW.Example.NET/en/1?x=/fr/", "www.example.net", "/en/1", "example.net/en/"),
     ("x://example.net/de/", "example.net", "/de/", "net/"),
