@@ -92,6 +92,19 @@ def first_value_per_scope(df: DataFrame, scope: str, value: str, out: str) -> Da
     return df.groupBy(scope).agg(F.min_by(value, "seq").alias(out))
 
 
+def breadcrumb_row_rules(latitude_range: tuple[float, float] = LATITUDE_RANGE,
+                         longitude_range: tuple[float, float] = LONGITUDE_RANGE) -> Column:
+    """The rules before ``duplicate``, which look at one message only; null when it passes them all."""
+    return _first(
+        F.when(F.col("malformed"), F.lit("malformed")),
+        F.when(~_has("EVENT_NO_TRIP"), F.lit("missing_trip")),
+        F.when(~_has("OPD_DATE") | ~_has("ACT_TIME"), F.lit("missing_date_or_time")),
+        F.when(~_has("EVENT_NO_STOP"), F.lit("missing_stop")),
+        F.when(~F.col("latitude").between(*latitude_range), F.lit("latitude_range")),
+        F.when(~F.col("longitude").between(*longitude_range), F.lit("longitude_range")),
+    )
+
+
 def validate_breadcrumbs(
     decoded: DataFrame,
     *,
@@ -122,19 +135,8 @@ def validate_breadcrumbs(
     eagerly to the shared checkpoint folder and cuts the lineage (used per
     stream micro-batch).
     """
-    lo_lat, hi_lat = latitude_range
-    lo_lon, hi_lon = longitude_range
     lat, lon = F.col("latitude"), F.col("longitude")
-
-    row_rules = _first(
-        F.when(F.col("malformed"), F.lit("malformed")),
-        F.when(~_has("EVENT_NO_TRIP"), F.lit("missing_trip")),
-        F.when(~_has("OPD_DATE") | ~_has("ACT_TIME"), F.lit("missing_date_or_time")),
-        F.when(~_has("EVENT_NO_STOP"), F.lit("missing_stop")),
-        F.when(~lat.between(lo_lat, hi_lat), F.lit("latitude_range")),
-        F.when(~lon.between(lo_lon, hi_lon), F.lit("longitude_range")),
-    )
-    staged = decoded.withColumn("_r1", row_rules)
+    staged = decoded.withColumn("_r1", breadcrumb_row_rules(latitude_range, longitude_range))
     reached = F.col("_r1").isNull()
     staged = trip_partitioned(staged, reached)
 

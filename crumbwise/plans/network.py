@@ -12,7 +12,7 @@ from crumbwise.plans.breadcrumbs import enriched_crumbs
 from crumbwise.plans.stop_reports import stop_facts
 from crumbwise.plans.stops import last_attributes_per_trip
 from crumbwise.plans.trip_reports import insert_new_trips
-from crumbwise.sinks.catalog import create_tables
+from crumbwise.sinks.catalog import create_tables, point_table
 from crumbwise.sinks.tables import write_partitioned, write_table
 from crumbwise.sources import html
 from crumbwise.sources.messages import decode_stop_events
@@ -31,13 +31,12 @@ def current_trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     base = fresh_dir(spark, "current_trip_table")
     create_tables(spark, base)
-    write_table(insert_new_trips(spark, tables_dir), f"{base}/trip")
-    stored = spark.read.parquet(f"{base}/trip")
-    # The update replaces the files it reads, so its result is kept elsewhere first.
-    write_table(cut_lineage(trip_ops.update_trip_attributes(stored, last_attributes_per_trip(spark, tables_dir))),
-                f"{base}/trip")
-    spark.catalog.refreshTable("trip")
-    return spark.read.parquet(f"{base}/trip").select(*trip_ops.TRIP_COLUMNS)
+    write_table(insert_new_trips(spark, tables_dir), f"{base}/inserted")
+    point_table(spark, "trip", f"{base}/inserted")
+    write_table(trip_ops.update_trip_attributes(spark.table("trip"), last_attributes_per_trip(spark, tables_dir)),
+                f"{base}/updated")
+    point_table(spark, "trip", f"{base}/updated")
+    return spark.table("trip").select(*trip_ops.TRIP_COLUMNS)
 
 
 def peak_vehicles_in_service(spark: SparkSession, tables_dir: str) -> DataFrame:

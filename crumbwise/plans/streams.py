@@ -9,20 +9,25 @@ again resumes from the checkpoint and leaves the tables as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crumbwise.functions.columns import parse_int
 from crumbwise.operators.trajectory import CURATED_COLUMNS
-from crumbwise.operators.validate import DEDUP_KEY
+from crumbwise.operators.validate import BREADCRUMB_REASONS, DEDUP_KEY, breadcrumb_row_rules
+from crumbwise.plans.breadcrumbs import validated_crumbs
 from crumbwise.sources.messages import decode_breadcrumbs
 from crumbwise.sources.tables import SCHEMAS, read_table
 from crumbwise.streaming import breadcrumbs as crumb_stream
 from crumbwise.streaming import state
 from crumbwise.streaming import stops as stop_stream
+from crumbwise.streaming.dedup import flag_copies
 from crumbwise.workspace import job_dir
 
-# How long a redelivered reading is remembered after it was published.
-DEDUP_HORIZON = "2 days"
+# How long a reading is remembered after its last delivery, in seconds.
+DEDUP_HORIZON = 2 * 86_400
+# How often the feed's consumer used to flush what it remembered.
+FLUSH_SECONDS = 1000
 
 
 def message_stream(spark: SparkSession, source_dir: str, table: str,
@@ -103,26 +108,73 @@ def stop_event_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stop_stream.read_stop_event_table(spark, out)
 
 
+def live_delay_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each running bus was last, and how late it ran at its latest stop, from both feeds.
+
+    Each stream maintains its own tables, and the map joins them by trip, so it
+    is the same whichever feed is ahead and however often a stream restarts.
+    """
+    crumbs = crumb_stream.read_breadcrumb_table(spark, _crumb_tables(spark, tables_dir))
+    place = ["tstamp", "latitude", "longitude", "speed"]
+    last = crumbs.where("trip_id is not null").groupBy("trip_id").agg(
+        F.max_by(F.struct(*place), F.struct("tstamp", "seq")).alias("p")).select("trip_id", "p.*")
+    stops = run_stop_event_stream(spark, tables_dir, job_dir(spark, "stop_event_stream", tables_dir),
+                                  read_table(spark, tables_dir, "trips"))
+    calls = stop_stream.read_accepted_events(spark, stops).select(
+        "seq", parse_int("trip_id", "bigint").alias("trip_id"), parse_int("location_id").alias("location_id"),
+        parse_int("arrive_time").alias("arrived"), parse_int("stop_time").alias("due")).dropna(subset=["trip_id", "arrived", "due"])
+    latest = calls.groupBy("trip_id").agg(F.max_by(
+        F.struct("location_id", (F.col("arrived") - F.col("due")).alias("delay")),
+        F.struct("arrived", -F.col("seq"))).alias("s")).select("trip_id", "s.*")
+    return last.join(latest, "trip_id", "left")
+
+
+def _flagged(spark: SparkSession, tables_dir: str, job: str, fields: list[str], horizon_seconds: int, rules: bool) -> DataFrame:
+    """Drain the breadcrumb feed, marking copies by the given fields; returns ``seq``, ``batch_id``, the fields and ``copy``."""
+    base = job_dir(spark, job, tables_dir)
+    decoded = decode_breadcrumbs(message_stream(spark, tables_dir, "crumb_messages"), keep=("published_at", "value"))
+    if rules:
+        decoded = decoded.where(breadcrumb_row_rules().isNull())
+    decoded = decoded.withColumn("unreadable", F.when(F.coalesce(*DEDUP_KEY[1:]).isNull(), F.col("value")))
+    kinds = ", ".join(f"{f} {decoded.schema[f].dataType.simpleString()}" for f in fields)
+    flagged = flag_copies(decoded, F.to_json(F.struct(*fields)), horizon_seconds)
+    out = flagged.select("seq", "batch_id", F.from_json("key", kinds).alias("key"), "copy").select("seq", "batch_id", "key.*", "copy")
+    q = (out.writeStream.format("parquet").option("path", f"{base}/flagged")
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(out.schema).parquet(f"{base}/flagged")
+
+
 def breadcrumb_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breadcrumb readings with redelivered copies dropped, using bounded state.
 
-    Keyed by vehicle, trip, stop, time and distance; a key is remembered
-    until the watermark on the publish time passes it by ``DEDUP_HORIZON``, so
-    state stays bounded while a stream runs for months. The publish time
-    follows arrival, so a reading with a wrong date of its own never
-    makes others late. Messages that cannot be decoded are compared by their text.
+    Keyed by vehicle, trip, stop, time and distance. A copy is dropped if it was
+    published at most ``DEDUP_HORIZON`` after the delivery before it; a
+    reading that was never delivered is kept, however late or wrongly dated.
+    Messages that cannot be decoded are compared by their text.
     """
-    base = job_dir(spark, "breadcrumb_stream_dedup", tables_dir)
-    msgs = message_stream(spark, tables_dir, "crumb_messages")
-    unreadable = F.when(F.coalesce(*DEDUP_KEY[1:]).isNull(), F.col("value"))
-    decoded = (decode_breadcrumbs(msgs, keep=("published_at", "value"))
-               .withColumn("published", F.col("published_at").cast("timestamp"))
-               .withColumn("unreadable", unreadable))
-    deduped = (decoded.withWatermark("published", DEDUP_HORIZON)
-               .dropDuplicatesWithinWatermark([*DEDUP_KEY, "unreadable"]))
-    cols = ["seq", "batch_id", *DEDUP_KEY]
-    q = (deduped.select(*cols).writeStream.format("parquet")
-         .option("path", f"{base}/readings").option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/readings").select(*cols)
+    flagged = _flagged(spark, tables_dir, "breadcrumb_stream_dedup", [*DEDUP_KEY, "unreadable"], DEDUP_HORIZON, rules=False)
+    return flagged.where("not copy").select("seq", "batch_id", *DEDUP_KEY)
+
+
+def breadcrumb_stream_dedup_report(spark: SparkSession, tables_dir: str, horizon_seconds: int = FLUSH_SECONDS) -> DataFrame:
+    """Per batch, how many exact copies a stream that remembers keys for ``horizon_seconds`` would drop.
+
+    ``longest_gap`` is the longest time, in seconds, from the first delivery of a reading to
+    a copy of it: the horizon that would catch every copy.
+    """
+    caught = _flagged(spark, tables_dir, f"breadcrumb_stream_dedup_report_{horizon_seconds}", DEDUP_KEY, horizon_seconds,
+                      rules=True).where("copy").select("seq", F.lit(True).alias("caught"))
+    validated = validated_crumbs(spark, tables_dir, keep=("published_at",))
+    before = BREADCRUMB_REASONS[:BREADCRUMB_REASONS.index("duplicate")]
+    passed = F.coalesce(~F.col("reject_reason").isin(before), F.lit(True))
+    deliveries = Window.partitionBy("trip_key", passed, *DEDUP_KEY).orderBy("seq")
+    first = F.first("published_at").over(deliveries)
+    gaps = validated.withColumn("gap", F.timestamp_diff("MICROSECOND", first, F.col("published_at")) / 1e6)
+    exact = F.coalesce(F.col("reject_reason") == "duplicate", F.lit(False))
+    counted = gaps.select("seq", "batch_id", exact.alias("exact"), F.when(exact, F.col("gap")).alias("gap")).join(
+        caught, "seq", "left").groupBy("batch_id").agg(
+        F.count_if("exact").alias("exact_copies"), F.count_if(F.col("exact") & F.col("caught").isNotNull()).alias("stream_copies"),
+        F.max("gap").alias("longest_gap"))
+    return counted.select("batch_id", "exact_copies", "stream_copies",
+                          (F.col("exact_copies") - F.col("stream_copies")).alias("missed_copies"), "longest_gap")

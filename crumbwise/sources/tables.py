@@ -102,7 +102,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 # Set to spread every feed table over so many tasks, for files that Spark cannot split.
-INPUT_TASKS_CONF = "crumbwise.input.tasks"
+INPUT_TASKS_CONF = "spark.crumbwise.input.tasks"
 FEED_TABLES = {"crumb_messages", "stop_messages", "stop_pages"}
 
 

@@ -100,6 +100,12 @@ def read_stop_event_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return state.read_table(spark, f"{out_dir.rstrip('/')}/stop_event", STOP_EVENT_SCHEMA)
 
 
+def read_accepted_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All accepted stop events as received."""
+    return state.read_table(spark, f"{out_dir.rstrip('/')}/accepted",
+                            "seq long, batch_id date, " + ", ".join(f"{c} string" for c in STOP_EVENT_COLUMNS))
+
+
 def read_trip_table(spark: SparkSession, out_dir: str) -> DataFrame:
     df = spark.read.parquet(f"{out_dir.rstrip('/')}/trip")
     newest = df.agg(F.max(state.EPOCH)).first()[0]

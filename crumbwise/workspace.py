@@ -1,7 +1,7 @@
 """Where jobs write their tables, archives and stream checkpoints.
 
 Output goes under a shared folder every executor can reach. The session
-names it: ``crumbwise.output.dir`` if set, else the cluster's
+names it: ``spark.crumbwise.output.dir`` if set, else the cluster's
 ``spark.checkpoint.dir``. Only a local session without either gets a private
 temporary folder; on a cluster a missing setting is an error, never a
 machine-local path.
@@ -15,10 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "crumbwise.output.dir"
+OUTPUT_DIR_CONF = "spark.crumbwise.output.dir"
 # Version of the layout of job folders and stream state; a change of layout
 # starts from fresh folders instead of resuming state written differently.
-LAYOUT_VERSION = "layout-3"
+LAYOUT_VERSION = "layout-4"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
-                "set spark.checkpoint.dir (or crumbwise.output.dir) to a shared folder")
+                "set spark.checkpoint.dir (or spark.crumbwise.output.dir) to a shared folder")
         root = tempfile.mkdtemp(prefix="crumbwise-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

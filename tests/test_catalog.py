@@ -13,8 +13,7 @@ def test_create_insert_and_replace(spark, tmp_path):
     spark.sql("INSERT INTO trip VALUES (1, NULL, 7, 'Weekday', 'Out')")
     spark.sql("INSERT INTO stop_event VALUES (3, 7, 20, 'Out', 'Weekday', 1, DATE'2026-11-02')")
     create_tables(spark, loc, replace=True)
-    # Files of the external tables survive the drop and are read again.
-    assert spark.table("trip").count() == 1
+    assert spark.table("trip").count() == spark.table("breadcrumb").count() == 0
     assert spark.table("stop_event").collect()[0].batch_id == datetime.date(2026, 11, 2)
     assert [f.name for f in spark.table("breadcrumb").schema] == [
         "seq", "tstamp", "latitude", "longitude", "speed", "trip_id", "service_date"]
