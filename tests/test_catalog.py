@@ -8,6 +8,7 @@ from crumbwise.sinks.catalog import create_tables
 
 
 def test_create_insert_and_replace(spark, tmp_path):
+    spark.sql("DROP TABLE IF EXISTS stop_event")
     loc = str(tmp_path / "warehouse")
     assert create_tables(spark, loc) == ["trip", "breadcrumb", "stop_event"]
     spark.sql("INSERT INTO trip VALUES (1, NULL, 7, 'Weekday', 'Out')")

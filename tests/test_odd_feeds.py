@@ -21,9 +21,9 @@ def _reading(second, date="03NOV2026:00:00:00"):
                        "GPS_SATELLITES": 9, "GPS_HDOP": 1.0})
 
 
-def _add(spark, folder, values, first=0):
+def _add(spark, folder, values, first=0, day=4):
     """Append messages to the feed table, a folder of part files."""
-    rows = [(first + i, DAY, "7", i, datetime.datetime(2026, 11, 4, 1, 0, first + i), v) for i, v in enumerate(values)]
+    rows = [(first + i, DAY, "7", i, datetime.datetime(2026, 11, day, 1, 0, first + i), v) for i, v in enumerate(values)]
     spark.createDataFrame(rows, CRUMB_MESSAGES).coalesce(1).write.mode("append").parquet(f"{folder}/crumb_messages.parquet")
 
 
@@ -69,6 +69,24 @@ def test_a_reading_from_the_future_makes_no_other_late(spark, feed):
     assert streams.breadcrumb_stream_dedup(spark, feed).count() == 5
 
 
+def test_originals_are_kept_however_late(spark, feed):
+    count = lambda: streams.breadcrumb_stream_dedup(spark, feed).count()
+    _add(spark, feed, [_reading(1), _reading(2)], day=10)
+    assert count() == 2
+    _add(spark, feed, [_reading(3), _reading(1)], first=10, day=11)     # one new, one copy within the horizon
+    assert count() == 3
+    _add(spark, feed, [_reading(s) for s in (4, 5, 6)] + [_reading(4)], first=20, day=4)     # published six days before the others
+    assert count() == 6
+
+
+def test_dedup_report_counts_copies_and_their_gaps(spark, feed):
+    _add(spark, feed, [_reading(1), _reading(2), "broken", "broken"])
+    _add(spark, feed, [_reading(1), _reading(1)], first=10)
+    _add(spark, feed, [_reading(2)], first=20, day=5)
+    row = streams.breadcrumb_stream_dedup_report(spark, feed).first()
+    assert (row.exact_copies, row.stream_copies, row.missed_copies, row.longest_gap) == (3, 2, 1, 86_400 + 19)
+
+
 def test_reruns_hold_only_the_present_input(spark, feed, tmp_path_factory):
     _add(spark, feed, [_reading(s) for s in range(4)])
     assert ingest.breadcrumb_quarantine(spark, feed).count() == 0
