@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crumbwise.functions.columns import parse_int, service_date
 from crumbwise.operators import trajectory
 from crumbwise.operators import trips as trip_ops
-from crumbwise.operators.validate import (BREADCRUMB_REASONS, DEDUP_KEY, validate_breadcrumbs,
+from crumbwise.operators.validate import (BREADCRUMB_REASONS, validate_breadcrumbs,
                                           validate_stop_events)
 from crumbwise.plans.stops import stop_event_rows
 from crumbwise.sinks.catalog import create_tables, point_table
