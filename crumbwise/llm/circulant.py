@@ -6,26 +6,21 @@ over the circle, the second, turned on by one place per coordinate, ranks
 them, and the lowest rank counts. Coordinates are grouped into bands, and texts
 that agree on a band are candidates.
 
-Candidates are verified on their full sets before anything is joined up. First
-each text meets the smallest text of every band it shares; a leader's texts
-stream past it, so a group of any size takes little memory. What is left
-apart in a band is then compared with the rest of that band, in blocks bounded by
-the size of the sets. No link between different texts of a band is lost, and
-texts that merely share a band by chance never connect others.
+Candidates are verified on their full sets before anything is joined up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbwise.llm.neardup import choose_bands, components, shared_sizes
+from crumbwise.llm.links import linked_texts
+from crumbwise.llm.neardup import choose_bands
 from crumbwise.llm.text import Words, mix, shingles, text_slices
 from crumbwise.sources.tables import table_path
 from crumbwise.workspace import cut_lineage
@@ -34,9 +29,6 @@ WORDS = 2
 PERCENT = 80
 RECALL = 0.9999
 MAX_COORDINATES = 192
-# Texts that one copy of a leader meets; runs that one block of sets may hold, and how many runs each text counts for besides its own.
-FOLLOWERS = 4096
-BLOCK_RUNS, TEXT_RUNS = 1 << 21, 1 << 10
 LOWER = np.arange(256)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -114,102 +106,6 @@ def run_sets(docs: DataFrame) -> DataFrame:
     return docs.select("node", "text").mapInArrow(packed, "node long, runs binary")
 
 
-def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether two sets of runs share at least ``percent`` of their union."""
-    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
-        return False
-    shared = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * shared >= percent * (len(one) + len(other) - shared)
-
-
-def verified_followers(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (leader, node) whose sets are similar, as edges (a, b).
-
-    Each leader's set is sent once for every ``FOLLOWERS`` texts it meets.
-    """
-    shares = pairs.groupBy("leader").agg(F.ceil(F.count("*") / FOLLOWERS).cast("int").alias("shares"))
-    leaders = shares.select("leader", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
-                            F.col("leader").alias("node"), F.lit(0).alias("turn"))
-    followers = pairs.join(shares, "leader").select(
-        "leader", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int").alias("share"), "node", F.lit(1).alias("turn"))
-    rows = (leaders.unionByName(followers).join(sets, "node").select("leader", "share", "turn", "node", "runs")
-            .repartition("leader", "share").sortWithinPartitions("leader", "share", "turn"))
-
-    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader = None
-        for batch in batches:
-            found = []
-            for first, turn, node, runs in zip(*(batch[c].to_pylist() for c in ("leader", "turn", "node", "runs"))):
-                own = np.frombuffer(runs, np.uint64)
-                if turn == 0:
-                    leader = own
-                elif similar(leader, own, percent):
-                    found.append((first, node))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], ["a", "b"])
-
-    return rows.mapInArrow(met, "a long, b long")
-
-
-def linked_in_block(nodes: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.ndarray:
-    """For texts of one block, or of two to compare with each other: the smallest node linked to each."""
-    one = np.flatnonzero(blocks == blocks.min())
-    other = one if blocks.min() == blocks.max() else np.flatnonzero(blocks == blocks.max())
-    shared = shared_sizes([sets[i] for i in one], [sets[i] for i in other]).astype(np.int64)
-    sizes = np.array([len(s) for s in sets])
-    linked = 100 * shared >= percent * (sizes[one][:, None] + sizes[other] - shared)
-    root, none = nodes.copy(), np.iinfo(np.int64).max
-    while True:
-        before = root.copy()
-        root[one] = np.minimum(root[one], np.where(linked, root[other], none).min(1))
-        root[other] = np.minimum(root[other], np.where(linked, root[one][:, None], none).min(0))
-        if (root == before).all():
-            return root
-
-
-def verified_rest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) between texts of a bucket that are not connected yet.
-
-    ``members`` holds node, hash, size and the ``root`` it is connected to so far.
-    Texts of a bucket's largest connected part need no comparison with
-    each other, only with the rest. Buckets with the same texts are compared once.
-    """
-    parts = members.groupBy("hash", "root").agg(F.sum(F.col("size") + TEXT_RUNS).alias("size"), F.count("*").alias("texts"),
-                                                F.bit_xor(F.xxhash64("node")).alias("mark"), F.sum(F.shiftright(F.xxhash64("node"), 36)).alias("sum"))
-    open_buckets = (parts.groupBy("hash").agg(
-        F.count("*").alias("parts"), F.sum("size").alias("all"), F.max("size").alias("most"), F.max_by("root", "size").alias("main"),
-        F.bit_xor("mark").alias("mark"), F.sum("sum").alias("sum"), F.sum("texts").alias("texts")).where("parts > 1")
-        .groupBy("mark", "sum", "texts").agg(F.min_by(F.struct("hash", "all", "most", "main"), "hash").alias("b")).select("b.*"))
-    # One block where all sets fit it. Else the rest fills the first blocks, which meet all others.
-    few = F.col("all") <= BLOCK_RUNS
-    rest = F.when(few, 1).otherwise(F.ceil((F.col("all") - F.col("most")) / BLOCK_RUNS)).cast("int")
-    main = F.when(few, 0).otherwise(F.ceil(F.col("most") / BLOCK_RUNS)).cast("int")
-    dealt = members.join(open_buckets.withColumn("rest", rest).withColumn("mains", main), "hash")
-    spread = F.xxhash64("node")
-    in_main = (F.col("mains") > 0) & (F.col("root") == F.col("main"))
-    block = F.when(in_main, F.col("rest") + F.pmod(spread, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(spread, F.col("rest"))).cast("int")
-    last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("mains")) - 1
-    placed = (dealt.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-              .select("hash", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node"))
-    place = ["hash", "low", "high"]
-    rows = (placed.join(sets, "node").select(*place, "block", "node", "runs")
-            .repartition(*place).sortWithinPartitions(*place))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
-        found = [np.zeros((0, 2), np.int64)]
-        for _, group in groupby(rows, key=lambda r: r[:3]):
-            _, _, _, block, node, runs = zip(*group)
-            nodes = np.array(node, np.int64)
-            root = linked_in_block(nodes, [np.frombuffer(r, np.uint64) for r in runs], np.array(block), percent)
-            found.append(np.stack([nodes, root], 1)[root != nodes])
-            if len(found) > 1000:
-                found = [np.concatenate(found)]
-        a, b = np.concatenate(found).T
-        yield pa.RecordBatch.from_arrays([pa.array(a.copy()), pa.array(b.copy())], ["a", "b"])
-
-    return rows.mapInArrow(compared, "a long, b long")
-
-
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT,
                           recall: float = RECALL) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
@@ -226,21 +122,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     nodes = cut_lineage(sketched.where("size > 0").groupBy("same").agg(
         F.min("key").alias("first"), F.min(F.struct("key", "digest")).alias("text"), F.any_value("size").alias("size"),
         F.any_value("bands").alias("bands")).withColumn("node", F.monotonically_increasing_id()))
-    dealt = nodes.select("node", "size", F.explode("bands").alias("hash"))
-    leaders = dealt.groupBy("hash").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = cut_lineage(dealt.join(leaders, "hash").where("node != leader"))
-    pairs = cut_lineage(members.select("leader", "node").distinct())
-
-    wanted = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct().join(nodes, "node").select(
-        "node", F.col("text.key").alias("own"), F.col("text.digest").alias("digest"))
-    texts = _keyed(docs, text, key).join(wanted, "digest").where(F.col("key").eqNullSafe(F.col("own")))
-    sets = cut_lineage(run_sets(texts.dropDuplicates(["node"])))
-
-    links = cut_lineage(verified_followers(pairs, sets, percent))
-    joined = components(links)
-    grouped = members.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    links = links.unionByName(verified_rest(grouped.select("node", "size", "hash", "root"), sets, percent))
-    roots = nodes.select("node", "same", "first").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    def runs_of(wanted: DataFrame) -> DataFrame:
+        own = wanted.join(nodes, "node").select("node", F.col("text.key").alias("own"), F.col("text.digest").alias("digest"))
+        texts = _keyed(docs, text, key).join(own, "digest").where(F.col("key").eqNullSafe(F.col("own")))
+        return run_sets(texts.dropDuplicates(["node"]))
+
+    linked, _ = linked_texts(nodes, runs_of, percent)
+    roots = nodes.select("node", "same", "first").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = roots.join(roots.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("same", "component_id")
     name = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key"))
     return sketched.join(named, "same", "left").select(

@@ -4,12 +4,13 @@ Texts are compared as sets of five-word runs; two are linked when their
 Jaccard similarity reaches the threshold. Equal texts are joined first and
 travel on as one. Each distinct text gets MinHash values in bands; the number of bands
 and rows follows from the recall wanted at the threshold. A shuffle on band
-hashes brings candidates together, candidate groups are closed under sharing,
-and every pair inside a group is checked on full sets.
+hashes brings candidates together, and their full sets are compared inside each
+bucket. Only verified links join texts into classes, so chance collisions
+never chain unrelated texts.
 
-Groups of any size are spread: a group is cut into blocks, and each pair of
-blocks is one small matrix product somewhere on the cluster, which returns
-counts per text and a spanning set of links, never the pairs themselves.
+All links of a text lie in its class. To count them, a class of any size is cut
+into blocks, and each pair of blocks is one small matrix product somewhere on
+the cluster, which returns counts per text, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crumbwise.llm.links import linked_texts, shared_sizes
 from crumbwise.llm.text import Words, extended, mix, shingles, text_slices
 from crumbwise.sources.tables import table_path
 from crumbwise.workspace import cut_lineage
@@ -32,7 +34,6 @@ THRESHOLD = 0.8
 RECALL = 0.9999
 MAX_HASHES = 128
 BLOCK = 1024
-COLUMNS = 4096
 
 
 def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL, most: int = MAX_HASHES) -> tuple[int, int]:
@@ -44,18 +45,18 @@ def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL, most: int
     raise ValueError("no number of bands reaches this recall with so few hashes")
 
 
-def band_hashes(texts: pa.Array, bands: int, rows: int) -> pa.Array:
-    """One hash per band for each text; null for texts without words."""
+def sketch(texts: pa.Array, bands: int, rows: int) -> pa.Array:
+    """Number of five-word runs and one hash per band for each text; no hashes for texts without words."""
     runs, bounds = shingles(Words(texts), WORDS)
-    full = np.flatnonzero(np.diff(bounds))
+    sizes = np.diff(bounds)
+    full = np.flatnonzero(sizes)
     out = np.zeros((len(full), bands), np.uint64)
     factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
     for k, factor in enumerate(factors):
         out[:, k // rows] = mix(out[:, k // rows] + np.minimum.reduceat(runs * factor, bounds[full]) if len(full) else 0)
-    filled = np.zeros(len(texts), bool)
-    filled[full] = True
-    ends = np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel().view(np.int64)))
+    ends = np.concatenate([[0], np.cumsum((sizes > 0) * bands)]).astype(np.int32)
+    hashes = pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel().view(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), hashes], ["size", "bands"])
 
 
 def run_sets(texts: pa.Array) -> list[bytes]:
@@ -78,140 +79,74 @@ def _mapped(docs: DataFrame, into: str, kind: str, function) -> DataFrame:
     return docs.select(*rest.columns, "__text").mapInArrow(mapped, extended(rest.schema, f"{into} {kind}"))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and the smallest node linked to it, directly or not, for all nodes of ``edges`` (a, b).
-
-    Every round hangs each node's neighbours onto the smallest of them, first
-    the larger ones, then the smaller ones, until nothing moves. Minima are
-    aggregated before they are joined back, so a node of very many links is
-    never gathered in one place.
-    """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges, before = cut_lineage(edges), None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-        edges = cut_lineage(smaller.select("e.*").where("a > b").distinct())
-
-
-def shared_sizes(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of every row set with every column set."""
-    def coded(sets):
-        flat = np.concatenate(sets)
-        return flat, np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-
-    (a, of_a), (b, of_b) = coded(rows), coded(columns)
-    common = np.intersect1d(a, b)
-    out = np.zeros((len(rows), len(columns)), np.float32)
-    at_a, at_b = np.searchsorted(common, a), np.searchsorted(common, b)
-    in_a = at_a < len(common)
-    in_a[in_a] = common[at_a[in_a]] == a[in_a]
-    in_b = at_b < len(common)
-    in_b[in_b] = common[at_b[in_b]] == b[in_b]
-    at_a, of_a, at_b, of_b = at_a[in_a], of_a[in_a], at_b[in_b], of_b[in_b]
-    for first in range(0, len(common), COLUMNS):
-        width = min(COLUMNS, len(common) - first)
-        parts = []
-        for at, of, n in ((at_a, of_a, len(rows)), (at_b, of_b, len(columns))):
-            here = (at >= first) & (at < first + width)
-            parts.append(np.zeros((n, width), np.float32))
-            parts[-1][of[here], at[here] - first] = 1
-        out += parts[0] @ parts[1].T
-    return out
-
-
-def link_blocks(nodes: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray,
-                threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For texts of one block, or of two to compare with each other: linked documents and a linked root."""
+def links_in_block(copies: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, threshold: float) -> np.ndarray:
+    """For texts of one block, or of two to compare with each other: the number of documents linked to each."""
     one = np.flatnonzero(blocks == blocks.min())
     other = one if blocks.min() == blocks.max() else np.flatnonzero(blocks == blocks.max())
     shared = shared_sizes([sets[i] for i in one], [sets[i] for i in other])
     sizes = np.array([len(s) for s in sets], np.float32)
     linked = shared >= np.float32(threshold - 1e-6) * (sizes[one][:, None] + sizes[other] - shared)
+    links = np.zeros(len(sets), np.int64)
     if one is other:
         np.fill_diagonal(linked, False)
-    links = np.zeros(len(nodes), np.int64)
-    links[one] += linked @ copies[other]
-    if one is not other:
-        links[other] += linked.T @ copies[one]
-    root, none = nodes.copy(), np.iinfo(np.int64).max
-    while True:
-        before = root.copy()
-        root[one] = np.minimum(root[one], np.where(linked, root[other], none).min(1))
-        root[other] = np.minimum(root[other], np.where(linked, root[one][:, None], none).min(0))
-        if (root == before).all():
-            return links, root
+    else:
+        links[other] = linked.T @ copies[one]
+    links[one] = linked @ copies[other]
+    return links
 
 
 def _digest(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
 
 
-def _classes(docs: DataFrame, text: str, key: str, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
-    """Key and ``tag`` of every row, and each distinct text with the ``root`` that its class has in common.
+def _classes(docs: DataFrame, text: str, key: str, threshold: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Key and ``tag`` of every row, each distinct text with the ``root`` of its class, and the sets of all candidates.
 
     Texts are told apart by their digest and classes by their root; keys may
     be null or repeated, and only name the results.
     """
     bands, rows = choose_bands(threshold, recall)
-    whole = F.coalesce(F.col(text), F.lit(""))
-    sketched = cut_lineage(_mapped(docs.select(F.col(key).alias("key"), _digest(text).alias("tag"),
-                                               whole.alias("__text")),
-                                   "bands", "array<long>", lambda t: band_hashes(t, bands, rows)))
+    own = docs.select(F.col(key).alias("key"), _digest(text).alias("tag"), F.coalesce(F.col(text), F.lit("")).alias("__text"))
+    sketched = cut_lineage(_mapped(own, "sketch", "struct<size: bigint, bands: array<bigint>>", lambda t: sketch(t, bands, rows)))
     texts = cut_lineage(sketched.groupBy("tag").agg(F.min("key").alias("first"), F.count("*").alias("copies"),
-                                                    F.any_value("bands").alias("bands"))
-                        .withColumn("node", F.monotonically_increasing_id()))
-    # Buckets with the same members say the same; two texts that share any bucket end up in one group.
-    dealt = texts.select("node", F.posexplode("bands").alias("band", "hash"))
-    least = dealt.groupBy("band", "hash").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    groups = cut_lineage(components(dealt.join(least, ["band", "hash"]).select(F.col("node").alias("a"), "b")))
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
-    candidates = groups.join(sizes, "root").join(texts.select("node", "tag", "first", "copies"), "node")
-
-    own = docs.select(F.col(key).alias("__key"), _digest(text).alias("__tag"), whole.alias("__text"))
-    same = (F.col("__tag") == F.col("tag")) & F.col("__key").eqNullSafe(F.col("first"))
-    sets = _mapped(own.join(candidates, same).select("node", "copies", "root", "blocks", "__text")
-                   .dropDuplicates(["node"]), "runs", "binary", run_sets)
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = (sets.withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+                                                    F.any_value("sketch").alias("sketch"))
+                        .select("tag", "first", "copies", "sketch.*", F.monotonically_increasing_id().alias("node")))
+
+    def runs_of(wanted: DataFrame) -> DataFrame:
+        named = wanted.join(texts, "node").select("node", "tag", "first")
+        rows = own.join(named, "tag").where(F.col("key").eqNullSafe(F.col("first"))).select("node", "__text")
+        return _mapped(rows.dropDuplicates(["node"]), "runs", "binary", run_sets)
+
+    linked, sets = linked_texts(texts, runs_of, 100 * threshold)
+    classed = texts.select("node", "tag", "first", "copies").join(linked, "node", "left")
+    return sketched.select("key", "tag"), cut_lineage(classed.withColumn("root", F.coalesce("root", "node"))), sets
+
+
+def _links(classed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``links`` to documents with other texts for each ``node`` of a class with several texts."""
+    sizes = classed.groupBy("root").agg(F.count("*").alias("texts")).where("texts > 1").select(
+        "root", F.ceil(F.col("texts") / BLOCK).cast("long").alias("blocks"))
     place = ["root", "low", "high"]
+    pairs = (classed.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "copies", "block"))
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
-        out: list[list[np.ndarray]] = []
+        nodes, links = [], []
         for _, group in groupby(rows, key=lambda r: r[:3]):
-            _, _, _, blocks, node, copies, block, runs = zip(*group)
-            if len(node) > 1:
-                node = np.array(node, np.int64)
-                out.append([node, *link_blocks(node, np.array(copies, np.int64), [np.frombuffer(r, np.uint64) for r in runs],
-                                               np.array(block), threshold), np.array(blocks) == 1])
-            if len(out) >= 1000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "links", "near", "whole"])
-                out = []
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["node", "links", "near", "whole"])
-
-    found = cut_lineage(pairs.select(*place, "blocks", "node", "copies", "block", "runs").repartition(*place)
-                        .sortWithinPartitions(*place).mapInArrow(linked, "node long, links long, near long, whole boolean"))
-    # A group of one block is settled; links between the blocks of larger ones are still to be joined up.
-    spread = components(found.where("not whole").select(F.col("node").alias("a"), F.col("near").alias("b")))
-    roots = found.where("whole").select("node", F.col("near").alias("root")).unionByName(spread)
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classed = texts.select("node", "tag", "first", "copies").join(roots, "node", "left").join(links, "node", "left")
-    return sketched.select("key", "tag"), classed.select(
-        "tag", "first", F.coalesce("root", "node").alias("root"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+            _, _, _, node, copies, block, runs = zip(*group)
+            nodes.extend(node)
+            links.extend(links_in_block(np.array(copies, np.int64), [np.frombuffer(r, np.uint64) for r in runs],
+                                        np.array(block), threshold).tolist())
+            if len(nodes) >= 10000:
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(links, pa.int64())], ["node", "links"])
+                nodes, links = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(links, pa.int64())], ["node", "links"])
+
+    found = (pairs.join(sets, "node").select(*place, "node", "copies", "block", "runs")
+             .repartition(*place).sortWithinPartitions(*place).mapInArrow(counted, "node long, links long"))
+    return found.groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD,
@@ -224,9 +159,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     the text. Null texts count as empty. Texts shorter than five words are
     compared as one run; texts without words are linked to equal ones only.
     """
-    rows, classed = _classes(docs, text, key, threshold, recall)
+    rows, classed, sets = _classes(docs, text, key, threshold, recall)
     names = classed.groupBy("root").agg(F.min("first").alias("class_id"))
-    return rows.join(classed.join(names, "root"), "tag").select(F.col("key").alias(key), "tag", "class_id", "n_links")
+    named = classed.join(names, "root").join(_links(classed, sets, threshold), "node", "left")
+    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return rows.join(named, "tag").select(F.col("key").alias(key), "tag", "class_id", links.alias("n_links"))
 
 
 def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -234,7 +171,7 @@ def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
     Documents without a key are kept where no near duplicate has one.
     """
-    _, classed = _classes(docs, text, key, THRESHOLD, RECALL)
+    _, classed, _ = _classes(docs, text, key, THRESHOLD, RECALL)
     best = F.min(F.struct(F.col("first").isNull(), "first", "tag")).alias("best")
     kept = classed.groupBy("root").agg(best).select(F.col("best.first").alias("__key"), F.col("best.tag").alias("__own"))
     return (docs.withColumn("__tag", _digest(text))

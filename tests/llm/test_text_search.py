@@ -8,9 +8,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from crumbwise.llm import circulant, search, spelling
+from crumbwise.llm import circulant, links, search, spelling
 
 
 def ranking(docs, items, top):
@@ -85,10 +86,10 @@ def groups(docs, percent=80):
     return sorted(((key, len(sets[i]), least.get(find(i))) for i, (key, _) in enumerate(docs)), key=str)
 
 
-@pytest.mark.parametrize("block", [circulant.BLOCK_RUNS, 3000])
+@pytest.mark.parametrize("block", [links.BLOCK_RUNS, 3000])
 def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(circulant, "BLOCK_RUNS", block)
-    monkeypatch.setattr(circulant, "FOLLOWERS", 5)
+    monkeypatch.setattr(links, "BLOCK_RUNS", block)
+    monkeypatch.setattr(links, "FOLLOWERS", 5)
     rng = random.Random(12)
     words = ["w%d" % k for k in range(400)]
     texts = ["", None, " \n", "One", "one", "two words", "Two  words", "a b a b a", "b a b"]
@@ -110,13 +111,20 @@ def test_groups_of_an_empty_table(spark):
     assert circulant.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_texts_that_share_a_bucket_by_chance_stay_apart(spark):
+    # All texts share bucket 7; only neighbours in a pair are alike.
+    sets = {k: range(1000 * (k // 2), 1000 * (k // 2) + 100 + k % 2) for k in range(40)}
+    packed = spark.createDataFrame([(k, bytearray(np.array(v, np.uint64).tobytes())) for k, v in sets.items()], "node long, runs binary")
+    texts = spark.createDataFrame([(k, 100, [7]) for k in sets], "node long, size long, bands array<long>")
+    linked, _ = links.linked_texts(texts, lambda wanted: packed.join(wanted, "node"), 80)
+    assert {tuple(r) for r in linked.collect()} == {(k, k - k % 2) for k in sets}
+
+
 def test_what_bands_of_a_bucket_leave_apart_is_compared(spark):
     sets = {1: range(0, 100), 2: range(50, 150), 3: range(52, 152), 4: range(300, 400), 5: range(53, 153)}
-    import numpy as np
-
     packed = spark.createDataFrame([(k, bytearray(np.array(v, np.uint64).tobytes())) for k, v in sets.items()], "node long, runs binary")
     members = spark.createDataFrame([(k, 100, h, k if k != 5 else 3) for h in (7, 8) for k in sets], "node long, size long, hash long, root long")
-    assert {tuple(r) for r in circulant.verified_rest(members, packed, 80).collect()} == {(3, 2), (5, 2)}
+    assert {tuple(r) for r in links.verified_rest(members, packed, 80).collect()} == {(3, 2), (5, 2)}
 
 
 def test_spelling_variants_equal_all_pairs(spark):
