@@ -150,6 +150,57 @@ def signal_gaps(enriched: DataFrame, threshold: int = SIGNAL_GAP_SECONDS) -> Dat
         "seq", "trip_id", "gap_start", F.col("tstamp").alias("gap_end"), "gap_seconds")
 
 
+def replay_positions(enriched: DataFrame, max_gap: int = SIGNAL_GAP_SECONDS) -> DataFrame:
+    """Each trip's place at every full minute, on the line between the readings around it.
+
+    A reading answers for its own second and for the minutes up to the next one; across a signal gap
+    it answers for its own second only. Of readings with equal time, the last stands for that second.
+    """
+    order = Window.partitionBy(_key(enriched)).orderBy("tstamp", "seq")
+    placed = enriched.dropna(subset=["latitude", "longitude"])
+    near = placed.withColumn("_next", F.lead(F.struct("tstamp", "latitude", "longitude")).over(order)).withColumn(
+        "_gap", seconds_between("tstamp", "_next.tstamp"))
+    to_minute = F.pmod(60 - F.second("tstamp"), F.lit(60)).cast("bigint")
+    last = F.when(F.col("_gap") <= max_gap, F.col("_gap") - 1).otherwise(F.when(F.col("_gap").isNull() | (F.col("_gap") > 0), 0))
+    minutes = near.withColumn("_to", to_minute).where(F.col("_to") <= last).withColumn(
+        "_after", F.explode(F.sequence("_to", last.cast("bigint"), F.lit(60).cast("bigint"))))
+    between = lambda c: F.when(F.col("_after") == 0, F.col(c)).otherwise(
+        F.col(c) + (F.col(f"_next.{c}") - F.col(c)) * F.col("_after") / F.col("_gap")).alias(c)
+    return minutes.select("trip_id", F.timestamp_add("SECOND", F.col("_after"), F.col("tstamp")).alias("minute"),
+                          between("latitude"), between("longitude"))
+
+
+def knock_on_delays(stops: DataFrame) -> DataFrame:
+    """How much of each run's late start its bus brought along from the run before.
+
+    ``stops`` has batch_id, vehicle_id, trip_id and whole-second stop_time (planned) and arrive_time. The
+    run before is the one of the same bus and day that ended last by the time this one starts. What its
+    delay exceeds the layover by is handed on, as far as this run did start late.
+    """
+    bus = ["batch_id", "vehicle_id"]
+    call = F.struct("stop_time", "arrive_time")
+    runs = stops.groupBy(*bus, "trip_id").agg(F.min(call).alias("start"), F.max(call).alias("end"))
+    delay = lambda c: F.col(f"{c}.arrive_time") - F.col(f"{c}.stop_time")
+    ended = F.struct(F.col("trip_id").alias("trip"), F.col("end.stop_time").alias("at"), delay("end").alias("delay"))
+    by_end = Window.partitionBy(*bus).orderBy("end.stop_time", "trip_id")
+    runs = runs.withColumn("ended", ended).withColumn("earlier", F.lag("ended").over(by_end))
+    # Ends come before starts of the same second; the last end passed is the run before.
+    events = runs.select(*bus, "trip_id", F.explode(F.array(
+        F.struct(F.col("end.stop_time").alias("at"), F.lit(0).alias("starts"), F.struct("ended", "earlier").alias("last")),
+        F.struct(F.col("start.stop_time").alias("at"), F.lit(1).alias("starts"), F.lit(None).alias("last")))).alias("e"),
+        delay("start").alias("start_delay")).select(*bus, "trip_id", "start_delay", "e.*")
+    so_far = Window.partitionBy(*bus).orderBy("at", "starts", "trip_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = events.withColumn("last", F.last("last", ignorenulls=True).over(so_far)).where("starts = 1")
+    # A run of a single moment has ended by its own start; the one before it counts.
+    before = met.withColumn("before", F.when(F.col("last.ended.trip") == F.col("trip_id"), F.col("last.earlier"))
+                            .otherwise(F.col("last.ended")))
+    layover = F.col("at") - F.col("before.at")
+    brought = F.greatest(F.lit(0), F.least("start_delay", F.col("before.delay") - layover))
+    return before.select(*bus, "trip_id", F.col("before.trip").alias("previous_trip_id"), layover.alias("layover_seconds"),
+                         F.col("before.delay").alias("previous_delay"), "start_delay",
+                         F.when(F.col("before").isNotNull(), brought).alias("inherited_delay"))
+
+
 def implausible_speeds(enriched: DataFrame, limit: float = MAX_BUS_SPEED) -> DataFrame:
     """Readings whose speed is negative or faster than a bus can go."""
     kind = (F.when(F.col("speed") < 0, F.lit("negative"))

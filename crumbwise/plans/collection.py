@@ -2,34 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crumbwise.operators.numbering import numbered
 from crumbwise.operators.trajectory import CURATED_COLUMNS
 from crumbwise.plans.breadcrumbs import validated_crumbs
 from crumbwise.plans.ingest import load_breadcrumbs
 from crumbwise.sinks.tables import write_table
 from crumbwise.sources import snapshot
 from crumbwise.sources.tables import SCHEMAS, read_table
-from crumbwise.workspace import cut_lineage, fresh_dir
-
-# Bits that a row number takes inside the id Spark gives it; the rest is its partition.
-_ROW_BITS = 33
-
-
-def numbered(df: DataFrame, *order: str, into: str = "seq") -> DataFrame:
-    """Number the rows from 0 without gaps in the given order, on all tasks at once.
-
-    Rows are sorted into ranges, one per partition; each range adds its own rows to the total of the
-    ranges before it, a table of one row per partition.
-    """
-    ranged = cut_lineage(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
-    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
-    row = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return ranged.join(F.broadcast(before), "_range").withColumn(into, F.col("_before") + row).drop("_id", "_range", "_n", "_before")
-
+from crumbwise.workspace import fresh_dir
 
 def publish_responses(responses: DataFrame, feed: str, published_at: Column | None = None) -> None:
     """Write every reading of the responses (batch_id, vehicle_id, body) as one message of the feed folder ``feed``.

@@ -1,14 +1,14 @@
-"""Network planning: the shared trip table, fleet need, transfers, feed gaps and exports."""
+"""Network planning: the shared trip table, fleet need, transfers, delays handed on, feed gaps, replay and exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crumbwise.functions.columns import strip_ws
+from crumbwise.functions.columns import parse_int, strip_ws
 from crumbwise.operators import analytics, geo
 from crumbwise.operators import trips as trip_ops
-from crumbwise.plans.breadcrumbs import enriched_crumbs
+from crumbwise.plans.breadcrumbs import enriched_crumbs, first_vehicle_per_trip
 from crumbwise.plans.stop_reports import stop_facts
 from crumbwise.plans.stops import last_attributes_per_trip
 from crumbwise.plans.trip_reports import insert_new_trips
@@ -76,6 +76,21 @@ def transfer_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_divide(F.sum(F.col("wait") * F.col("arrivals")), F.sum(connected)).alias("mean_wait"))
 
 
+def fleet_replay_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every running bus was at each full minute, to replay a service day on a map."""
+    vehicles = first_vehicle_per_trip(spark, tables_dir).select("trip_id", "vehicle_id")
+    return analytics.replay_positions(enriched_crumbs(spark, tables_dir)).join(vehicles, "trip_id", "left").select(
+        "trip_id", "minute", "vehicle_id", "latitude", "longitude")
+
+
+def knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run of a bus: its late start, and the part of it that came from the run before."""
+    shown = html.extract_stop_tables(read_table(spark, tables_dir, "stop_pages")).where("trip_id != ''")
+    times = [parse_int(c).alias(c) for c in ("stop_time", "arrive_time")]
+    return analytics.knock_on_delays(shown.select("batch_id", "vehicle_id", "trip_id", *times).dropna(
+        subset=["stop_time", "arrive_time"]))
+
+
 def stop_feed_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trip: stop events on fetched pages, and which of them the message feed delivered."""
     shown = html.extract_stop_tables(read_table(spark, tables_dir, "stop_pages"))

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the network planning jobs return (DuckDB dialect)."""
 
-from crumbwise.plans.breadcrumbs_sql import ENRICHED_BREADCRUMBS
+from crumbwise.plans.breadcrumbs_sql import ENRICHED_BREADCRUMBS, FIRST_VEHICLE_PER_TRIP
 from crumbwise.plans.stop_reports_sql import STOP_FACTS
 from crumbwise.plans.stops_sql import LAST_ATTRIBUTES_PER_TRIP
 from crumbwise.plans.trip_reports_sql import INSERTED_TRIPS, TRIP_TABLE
@@ -62,3 +62,21 @@ SELECT event_id, location_id, fixes, la AS learned_latitude, lo AS learned_longi
     + cos(radians(y)) * cos(radians(la)) * pow(sin(radians(x - lo) / 2), 2))) AS distance_m
 FROM p
 """
+
+# Every minute of a trip's span, between its last reading up to then and its first from then on.
+REPLAY_POSITIONS = f"""
+WITH e AS (SELECT trip_id, tstamp, seq, lat_f AS la, lon_f AS lo FROM ({ENRICHED_BREADCRUMBS})
+  WHERE lat_f IS NOT NULL AND lon_f IS NOT NULL),
+b AS (SELECT trip_id, tstamp, arg_max(la, seq) AS la, arg_max(lo, seq) AS lo FROM e GROUP BY ALL),
+a AS (SELECT trip_id, tstamp, arg_min(la, seq) AS la, arg_min(lo, seq) AS lo FROM e GROUP BY ALL),
+m AS (SELECT trip_id, unnest(generate_series(date_trunc('minute', min(tstamp)), max(tstamp), INTERVAL 1 MINUTE)) AS minute
+  FROM e GROUP BY trip_id),
+p AS (SELECT m.trip_id, m.minute, b.tstamp AS t, b.la, b.lo FROM m ASOF JOIN b ON m.trip_id = b.trip_id AND m.minute >= b.tstamp),
+q AS (SELECT p.*, a.tstamp AS t2, a.la AS la2, a.lo AS lo2, date_diff('second', p.t, a.tstamp) AS gap,
+    date_diff('second', p.t, p.minute) AS passed
+  FROM p ASOF JOIN a ON p.trip_id = a.trip_id AND p.minute <= a.tstamp)
+SELECT q.trip_id, minute, vehicle_id,
+  CASE WHEN passed = 0 THEN la ELSE la + (la2 - la) * passed / gap END AS latitude,
+  CASE WHEN passed = 0 THEN lo ELSE lo + (lo2 - lo) * passed / gap END AS longitude
+FROM q LEFT JOIN ({FIRST_VEHICLE_PER_TRIP}) v ON v.trip_id = q.trip_id WHERE passed = 0 OR gap <= 120
+"""

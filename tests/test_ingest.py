@@ -70,6 +70,19 @@ def test_snapshot_round_trip_keeps_readings(spark):
     assert sorted(r.key for r in back.collect()) == ["7", 'x"y']
 
 
+def test_a_long_day_goes_on_in_further_lines(spark):
+    import datetime
+    # One busy vehicle, a quiet one, and messages without a vehicle, made up for the test.
+    day = datetime.date(2026, 11, 2)
+    rows = [(k, day, vehicle, k // 2, json.dumps({"A": k})) for vehicle, n in (("7", 95), ("8", 3), (None, 12)) for k in range(n)]
+    df = spark.createDataFrame(rows, "seq long, batch_id date, vehicle_id string, pos int, value string").repartition(5)
+    lines = snapshot.snapshot_lines(df, most=10).orderBy("part").collect()
+    assert [r.readings for r in lines if r.vehicle_id == "7"] == [10] * 9 + [5]
+    assert [x["A"] for r in lines if r.vehicle_id == "7" for x in json.loads(r.body)["7"]] == list(range(95))
+    assert [r.readings for r in lines if r.vehicle_id == "8"] == [3]
+    assert [r.readings for r in lines if r.vehicle_id is None] == [10, 2]
+
+
 def test_files_follow_the_data_not_the_tasks(spark, scratch):
     rows = spark.range(0, 4000, numPartitions=40).withColumn("day", F.col("id") % 5)
     write_partitioned(rows, f"{scratch}/days", "day", order_by=("id",))
