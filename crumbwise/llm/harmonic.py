@@ -103,32 +103,38 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", with_ids: bool = False) -> DataFrame:
     """Tokenize every whole text, end it with the end id and cut it into pieces.
 
     One row per piece: the key, where the piece starts in the document's ids,
-    its length, a checksum of its ids and the document's token count. Null
-    and empty texts give one piece, the end id.
+    its length, a checksum of its ids and the document's token count, and
+    the ``token_ids`` themselves if asked for. Null and empty texts give one
+    piece, the end id. Repeated rows each give their own pieces.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = word_encoder(tokenizer)
         for batch, texts in text_slices(batches, "text"):
-            rows, columns = [], ([], [], [], [])
+            rows, columns, whole = [], ([], [], [], []), []
             for row, ids in enumerate(own.texts(texts)):
                 data, at = ids.astype("<u4").tobytes() + END_ID.to_bytes(4, "little"), 0
+                whole.append(data)
                 for length in piece_lengths(len(data) // 4, capacity):
                     rows.append(row)
                     for column, value in zip(columns, (at, length, zlib.crc32(data[4 * at:4 * (at + length)]),
                                                        len(data) // 4)):
                         column.append(value)
                     at += length
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in columns)],
-                ["key", "start", "length", "ids_crc32", "doc_tokens"])
+            made = [batch.column("key").take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in columns)]
+            if with_ids:
+                # A document's pieces follow each other, so their lengths cut all ids in a row.
+                ids = pa.array(np.frombuffer(b"".join(whole), "<i4"))
+                made.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *columns[1]]), pa.int32()), ids))
+            yield pa.RecordBatch.from_arrays(made, ["key", "start", "length", "ids_crc32", "doc_tokens", "token_ids"][:len(made)])
 
     kind = docs.schema[key].dataType.simpleString()
+    ids = ", token_ids array<int>" if with_ids else ""
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(pieces, f"key {kind}, {PIECES}").withColumnRenamed("key", key))
+            .mapInArrow(pieces, f"key {kind}, {PIECES}{ids}").withColumnRenamed("key", key))
 
 
 def first_fit(lengths: pd.Series, capacity: int) -> tuple[list[int], list[int]]:
@@ -191,6 +197,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id", worke
     return done.unionByName(rest)
 
 
+def packed_tokens(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """All documents cut and packed, each piece with its ``token_ids``: what a training job reads.
+
+    Only the pieces' sizes take part in the packing; their ids join the finished places once.
+    """
+    pieces = cut_lineage(cut_documents(docs, tokenizer, capacity, key, text, with_ids=True)
+                         .withColumn("__piece", F.monotonically_increasing_id()))
+    places = pack(pieces.drop("token_ids"), capacity, key)
+    return places.join(pieces.select("__piece", "token_ids"), "__piece").drop("__piece")
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence: its ``token_ids`` in order, not padded; a sequence is bounded by its capacity."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
+    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["token_ids"])).alias("token_ids"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where does every token of the corpus go: all documents packed into sequences of 4096 tokens."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]

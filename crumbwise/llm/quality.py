@@ -86,14 +86,14 @@ def _samples(hashes: Column) -> Column:
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add word, symbol and repetition counts of each whole text, its lines and what tells it apart.
 
-    A null text has no words. ``lines`` holds hash and word characters of
-    each distinct line with a word; ``identity`` is equal for equal texts, and
-    texts with small differences have some of their ``samples`` in common.
+    A null text has no words. ``__lines`` holds hash and word characters of
+    each distinct line with a word; ``__identity`` is equal for equal texts, and
+    texts with small differences have some of their ``__samples`` in common.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda line: _bare(line) != "")
     return (
-        docs.withColumn("__words", words_of(t)).withColumn("__lines", lines)
+        docs.withColumn("__words", words_of(t)).withColumn("__split", lines)
         .withColumn("__hashes", F.transform("__words", lambda w: F.xxhash64(w)))
         .withColumn("__ranked", F.sort_array(F.transform(
             _windows(F.col("__hashes")), lambda h, i: F.struct(h.alias("hash"), i.alias("at")))))
@@ -101,13 +101,13 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_words": F.size("__words").cast("long"),
             "word_chars": F.length(_bare(t)).cast("long"),
             "n_symbols": (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long"),
-            "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
+            "n_dup_lines": (F.size("__split") - F.size(F.array_distinct("__split"))).cast("long"),
             "n_repeat_words": _repeated_words(F.col("__ranked")).cast("long"),
-            "identity": F.xxhash64(t),
-            "samples": _samples(F.array_distinct(F.col("__ranked")["hash"])),
-            "lines": F.array_distinct(F.transform("__lines", lambda line: F.struct(
+            "__identity": F.xxhash64(t),
+            "__samples": _samples(F.array_distinct(F.col("__ranked")["hash"])),
+            "__lines": F.array_distinct(F.transform("__split", lambda line: F.struct(
                 line_hash(line).alias("hash"), F.length(_bare(line)).alias("chars")))),
-        }).drop("__words", "__lines", "__hashes", "__ranked"))
+        }).drop("__words", "__split", "__hashes", "__ranked"))
 
 
 def _originals(texts: DataFrame) -> DataFrame:
@@ -116,12 +116,12 @@ def _originals(texts: DataFrame) -> DataFrame:
     Texts take the smallest name among those they share a sample with. The
     second time joins copies that had different samples left after their edits.
     """
-    dealt = texts.select("__host", "identity", F.explode("samples").alias("sample")).distinct()
-    shared = dealt.groupBy("__host", "sample").agg(F.min("identity").alias("least"), F.count("*").alias("n")).where("n > 1")
+    dealt = texts.select("__host", "__identity", F.explode("__samples").alias("sample")).distinct()
+    shared = dealt.groupBy("__host", "sample").agg(F.min("__identity").alias("least"), F.count("*").alias("n")).where("n > 1")
     linked = cut_lineage(dealt.join(shared.drop("n"), ["__host", "sample"]))
-    first = linked.groupBy("__host", "identity").agg(F.min("least").alias("original"))
-    least = linked.join(first, ["__host", "identity"]).groupBy("__host", "sample").agg(F.min("original").alias("original"))
-    return cut_lineage(linked.join(least, ["__host", "sample"]).groupBy("__host", "identity")
+    first = linked.groupBy("__host", "__identity").agg(F.min("least").alias("original"))
+    least = linked.join(first, ["__host", "__identity"]).groupBy("__host", "sample").agg(F.min("original").alias("original"))
+    return cut_lineage(linked.join(least, ["__host", "sample"]).groupBy("__host", "__identity")
                        .agg(F.min("original").alias("original")))
 
 
@@ -142,18 +142,18 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", min_documen
     counted = cut_lineage(text_counts(docs.withColumn("__text", F.col(text)), "__text").drop(text, "__text")
                           .withColumn("__host", F.coalesce(F.col(host).cast("string"), F.lit("")))
                           .withColumn("__row", F.monotonically_increasing_id()))
-    lines = counted.select("__row", "__host", "identity", F.explode("lines").alias("line")).select(
-        "__row", "__host", "identity", "line.*")
+    lines = counted.select("__row", "__host", "__identity", F.explode("__lines").alias("line")).select(
+        "__row", "__host", "__identity", "line.*")
     originals = _originals(counted)
 
     def once(rows: DataFrame) -> DataFrame:
         """The distinct rows when copies go by the name of their original."""
-        named = rows.distinct().join(originals, ["__host", "identity"], "left")
-        return named.withColumn("identity", F.coalesce("original", "identity")).drop("original").distinct()
+        named = rows.distinct().join(originals, ["__host", "__identity"], "left")
+        return named.withColumn("__identity", F.coalesce("original", "__identity")).drop("original").distinct()
 
-    hosts = once(counted.select("__host", "identity")).groupBy("__host").agg(F.count("*").alias("documents"))
+    hosts = once(counted.select("__host", "__identity")).groupBy("__host").agg(F.count("*").alias("documents"))
     long = F.col("chars") >= LONG_LINE
-    common = (once(lines.select("__host", "hash", "identity", long.alias("long")))
+    common = (once(lines.select("__host", "hash", "__identity", long.alias("long")))
               .groupBy("__host", "hash", "long").agg(F.count("*").alias("holders")).where(F.col("holders") > min_documents)
               .join(hosts, "__host").where(
                   (F.col("long") & (F.col("holders") > max_documents)) | (F.col("holders") > max_share * F.col("documents")))
@@ -163,7 +163,7 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", min_documen
     gone = F.coalesce("removed_chars", F.lit(0))
     return (counted.join(removed, "__row", "left").withColumn("base_failed", base)
             .withColumn("kept", ~base & (gone <= max_removed * F.col("word_chars")))
-            .drop("__row", "__host", "identity", "samples", "lines", "removed_chars"))
+            .drop("__row", "__host", "__identity", "__samples", "__lines", "removed_chars"))
 
 
 def clean(docs: DataFrame, text: str = "text", key: str = "doc_id", **limits) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from crumbwise.llm import bpe, chat, fingerprints, harmonic, neardup, private
 
@@ -55,8 +56,6 @@ def test_winnowing_guarantee_and_ties():
 
 @needs_files
 def test_bpe_equals_the_library():
-    from tokenizers import Tokenizer
-
     path = os.path.join(TOKENIZERS, bpe.VOCABULARY)
     own, library, rng = bpe.Codec(path), Tokenizer.from_file(path), random.Random(3)
     parts = [" ", "  ", "\n", "the", "ing", "é", "\x1c", "\xa0", "'s", "12", "<|endoftext|>", ".", "日本", "😀", "aaaa", "\x00"]
@@ -69,8 +68,6 @@ def test_bpe_equals_the_library():
 
 @needs_files
 def test_word_ids_equal_the_library():
-    from tokenizers import Tokenizer
-
     path, rng = os.path.join(TOKENIZERS, harmonic.VOCABULARY), random.Random(4)
     library = Tokenizer.from_file(path)
     parts = [" ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "Stone", "the", ",", ".", "É", "ß", "İ", "e\u0301", "日本", "😀", "'s", "12", "<|endoftext|>",
@@ -82,8 +79,6 @@ def test_word_ids_equal_the_library():
 
 @needs_files
 def test_packing_loses_no_token(spark):
-    from tokenizers import Tokenizer
-
     rng = random.Random(5)
     texts = [None, "", "\x1c odd", *(" ".join(rng.choices(["stone", "Rivers,", "né"], k=rng.choice([1, 50, 3000, 9000])))
                                      for _ in range(60))]
@@ -100,6 +95,25 @@ def test_packing_loses_no_token(spark):
         assert [zlib.crc32(ids[s:s + n].tobytes()) for s, n in zip(pieces.start, pieces.length)] == pieces.ids_crc32.tolist()
 
 
+@needs_files
+def test_packed_sequences_decode_to_the_texts(spark):
+    path, rng = os.path.join(TOKENIZERS, harmonic.VOCABULARY), random.Random(6)
+    words = ["river", "bridge", "Über", "x1", "\u6771\u4eac", "--", "lantern"]
+    texts = [" ".join(rng.choices(words, k=n)) for n in (0, 1, 7, 40, 400, 9000)] + [None]
+    rows = [(k, t) for k, t in enumerate(texts)] + [(3, texts[3])]  # one row twice
+    packed = harmonic.packed_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path)
+    library = Tokenizer.from_file(path)
+    rows_of = {r.sequence_id: r.token_ids for r in harmonic.sequences(packed).collect()}
+    assert max(map(len, rows_of.values())) <= harmonic.CAPACITY
+    found = {}
+    for r in packed.orderBy("doc_id", "start").collect():
+        assert rows_of[r.sequence_id][r.offset:r.offset + r.length] == r.token_ids
+        found.setdefault(r.doc_id, []).append(r.token_ids)
+    for k, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids + [harmonic.END_ID]
+        assert sum(found[k], []) == ids * (2 if k == 3 else 1)
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK", 20)  # several blocks even for a small group
     rng = random.Random(8)

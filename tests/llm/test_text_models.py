@@ -168,3 +168,10 @@ def test_shards_are_even_and_stable(spark):
     assert len(got) == 3 and all(r.shard in names for r in got)
     with pytest.raises(ValueError):
         shards.lookup_table(names, 1000)
+
+
+def test_quality_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a few words", "site", 5, "x", 0.5)],
+                                 "doc_id long, text string, source string, lines int, samples string, identity double")
+    [row] = quality.judge(docs).collect()
+    assert (row["lines"], row["samples"], row["identity"], row.n_words, row.kept) == (5, "x", 0.5, 3, False)
