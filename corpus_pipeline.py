@@ -17,7 +17,9 @@ from crumbwise.workspace import fresh_dir
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """After a change of texts: ``n_chars`` says their length again."""
+    """After a change of texts: ``n_chars``, where documents have it, says their length again."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -43,8 +45,8 @@ def redact_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where every token of the remaining documents goes in sequences of 4096."""
-    return harmonic.pack(harmonic.cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], harmonic.VOCABULARY)))
+    """The token ids of all remaining documents, and their places in sequences of 4096."""
+    return harmonic.packed_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], harmonic.VOCABULARY))
 
 
 STAGES = [
