@@ -10,6 +10,7 @@ patterns are reported as well, as of the kind that the patterns usually hold.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -29,9 +30,14 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]")
-# An unknown identifier: a token with this many digits, or with an @, and not longer than a name gets.
+# An unknown identifier: a token with this many digits, or with an @. Tokens longer than a name gets are cut at
+# marks that identifiers lack, as are addresses with many parameters.
 MIN_DIGITS, MAX_TOKEN = 5, 64
 TOKEN_MARK = re.compile("[0-9@]")
+PIECE = re.compile(r"[A-Za-z0-9_@.%+-]+")
+# Also an identifier: short groups of digits, the first perhaps after letters, such as 017 555 7713 or DE89 3704 0044.
+GROUP = r"(?:\([0-9]{1,4}\)|[0-9]{1,4}+(?![\w:]))"
+GROUPS = re.compile(rf"(?<!\w)(?:[A-Za-z]{{1,2}})?{GROUP}(?:[ ./-]{GROUP})++")
 EDGE_MARKS = ".,;:!?()[]{}<>\"'"
 SPANS = "array<struct<kind: int, start: long, end: long>>"
 
@@ -68,8 +74,10 @@ def seeds(text: str) -> list[tuple[int, int, int]]:
 
 
 def others(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifier-like tokens outside the known spans, with kind -1."""
-    out, taken, last, k = [], sorted((s, e) for _, s, e in known), 0, 0
+    """Identifier-like tokens and groups of digits outside the known spans, with kind -1."""
+    taken = sorted((s, e) for _, s, e in known)
+    grouped = _clear([m.span() for m in GROUPS.finditer(text) if " " in m[0] and len(DIGITS.findall(m[0])) >= MIN_DIGITS], taken)
+    tokens, last = [], 0
     for mark in TOKEN_MARK.finditer(text):
         at = mark.start()
         if at < last:
@@ -77,19 +85,35 @@ def others(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int,
         window = text[max(0, at - MAX_TOKEN):at]
         begin = at - len((window.split() or [""])[-1]) if window and not window[-1].isspace() else at
         token = text[begin:at + MAX_TOKEN].split(None, 1)[0]
-        last = begin + len(token)
         if len(token) >= MAX_TOKEN:
-            continue
+            begin = at
+            while begin > last and PIECE.match(text, begin - 1, begin):
+                begin -= 1
+            token = PIECE.match(text, begin)[0]
+        last = begin + len(token)
         start = begin + len(token) - len(token.lstrip(EDGE_MARKS))
         end = start + len(token.strip(EDGE_MARKS))
+        if "@" in text[start:end] or len(DIGITS.findall(text, start, end)) >= MIN_DIGITS:
+            tokens.append((start, end))
+    return [(-1, *span) for span in sorted(grouped + _clear(tokens, sorted(taken + grouped)))]
+
+
+def _clear(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that touch none of the taken ones; both lists in order."""
+    out, k = [], 0
+    for start, end in spans:
         while k < len(taken) and taken[k][1] <= start:
             k += 1
-        clear = k == len(taken) or taken[k][0] >= end
-        if clear and ("@" in text[start:end] or len(DIGITS.findall(text, start, end)) >= MIN_DIGITS):
-            out.append((-1, start, end))
+        if k == len(taken) or taken[k][0] >= end:
+            out.append((start, end))
     return out
 
 
+def instance(text: str) -> str:
+    """What tells an identifier from others: itself in lower case, or a digest of a long one."""
+    return text.lower() if len(text) <= MAX_TOKEN else hashlib.sha256(text.lower().encode()).hexdigest()
+
+
 def patterns(text: str, start: int, end: int) -> list[str]:
     """Words around a span, as the patterns that it stands in."""
     left = text[max(0, start - 3 * MAX_TOKEN):start].lower().split()[-2:]
@@ -112,7 +136,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
             for t in texts.to_pylist():
                 known = seeds(t)
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in known])
-                found.append([{"kind": k, "start": s, "end": e, "value": t[s:e].lower(), "patterns": patterns(t, s, e)}
+                found.append([{"kind": k, "start": s, "end": e, "value": instance(t[s:e]), "patterns": patterns(t, s, e)}
                               for k, s, e in known + others(t, known)])
             names = [n for n in batch.schema.names if n != "__text"]
             yield pa.RecordBatch.from_arrays(

@@ -47,14 +47,33 @@ northern-star eastern-times another-story together theatre-rows inland-waters he
 winter-sports farmers-market trackside-cafe adventure bettina-maria pillars-of-rome free-library spanish-lessons
 """.split()
 
+# Made-up pages of both kinds, as they stand on hosts that tell nothing.
+UNWANTED_PAGES = """
+casino/bonus free-spins/slots win/jackpot sports-bets/odds buy/cheap-pills pharmacy/no-prescription ads/click ads/banner.gif
+track/pixel.gif popup/offer affiliate/redirect adult/cams xxx/videos payday/loans replica/watches spam/subscribe
+casino-games/poker cheap-meds/order adserver/track best-bets/today
+""".split()
+ORDINARY_PAGES = """
+articles/weather news/local museum/opening-hours recipes/soup history/railways lessons/physics library/catalogue travel/mountains
+gardening/roses science/astronomy docs/install reviews/books courses/statistics sports/football-club health/nursing
+about/contact archive/letters music/orchestra law/parliament economy/markets
+""".split()
+PLAIN_HOSTS = ["www.example", "pages.host", "m.site", "home.server"]
+
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The training table: url and label (1: unwanted), each site with several paths."""
+    """The training table: url and label (1: unwanted).
+
+    Each site has the same paths, so hosts are learned from their names alone,
+    and pages of both kinds share their hosts, so paths are learned as well.
+    """
     paths = ["", "/", "/en/12", "/de/7.html", "/fr/archive/3", "/es/5?page=2"]
     rows = [(f"https://{sub}{site}.{top}{path}", label)
             for label, sites in ((1, UNWANTED), (0, ORDINARY)) for i, site in enumerate(sites)
             for sub, top, path in ((("www.", "", "blog.", "m.")[(i + j) % 4], ("com", "org", "example.com")[j % 3], p)
                                    for j, p in enumerate(paths))]
+    rows += [(f"https://{host}.{top}/{page}", label) for label, pages in ((1, UNWANTED_PAGES), (0, ORDINARY_PAGES))
+             for page in pages for host, top in zip(PLAIN_HOSTS, ("com", "org", "com", "org"))]
     return spark.createDataFrame(rows, "url string, label int")
 
 
@@ -75,10 +94,14 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> t
 
 
 def _grams(host: Column, path: Column) -> Column:
-    """Character n-grams of host and path, told apart by a leading mark; never empty."""
+    """Character n-grams of host and path, told apart by a leading mark; never empty.
+
+    A text shorter than ``n`` is one gram. Each text is read once per size, in
+    time that grows with its length.
+    """
     def of(text: Column, mark: str) -> list[Column]:
-        return [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                            lambda i, n=n: F.concat(F.lit(mark), F.substring(text, i, F.lit(n)))) for n in SIZES]
+        return [F.transform(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{n}}}|^.{{0,{n - 1}}}\z))"), F.lit(1)),
+                            lambda gram: F.concat(F.lit(mark), gram)) for n in SIZES]
     return F.concat(*of(host, "h"), *of(path, "p"))
 
 
@@ -100,13 +123,16 @@ def judge_urls(urls: DataFrame, model: PipelineModel, rules: list[tuple[str, str
                url: str = "url") -> DataFrame:
     """Add host, path, rule, the model's score (1: unwanted) and the verdict, allow or block.
 
-    Every row gets a verdict, repeated and null urls too.
+    Every row gets a verdict: repeated, null and very long urls too. All input
+    columns stay, but for those with the name of an added one.
     """
     own = [c for c in urls.columns if c not in ("host", "path", "rule", "score", "verdict")]
-    scored = model.transform(with_grams(urls.select(*own, F.col(url).alias("__url")), "__url"))
+    # Packed into one column, input columns cannot clash with those of the model.
+    packed = urls.select(F.struct("*").alias("own"), F.col(url).alias("url"))
+    scored = model.transform(with_grams(packed))
     rule, verdict = rule_for(F.col("host"), F.col("path"), SITE_RULES if rules is None else rules)
     score = vector_to_array("chance")[1]
-    return scored.select(*own, "host", "path", rule.alias("rule"), score.alias("score"),
+    return scored.select(*[F.col("own").getField(c).alias(c) for c in own], "host", "path", rule.alias("rule"), score.alias("score"),
                          F.coalesce(verdict, F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"))
 
 

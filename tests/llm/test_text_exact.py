@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -164,3 +165,38 @@ def test_patterns_find_identifiers_without_a_plain_format(spark):
     assert not next(r for r in got if r.doc_id == 90).seeds
     clean = private.redacted(spark.createDataFrame(rows[:2], "doc_id long, text string")).first().text
     assert clean == "please write to account [EMAIL] today"
+
+
+def test_plain_formats_match_their_patterns():
+    rng = random.Random(12)
+    # Made-up runs of the characters that addresses and numbers consist of.
+    parts = ["a", "b-c", "@", ".", "+", "1", "25", "0", "256", "4111 1111 1111 1111", "+49 170 1234", "(", ")", " ", "-", "\n", "\u00e9", "10.0.0.7", "x@y.z"]
+    fits = [lambda m: True, lambda m: all(int(p) < 256 for p in m.split(".")),
+            lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and private.passes_luhn(re.sub("[^0-9]", "", m)),
+            lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15]
+    formats = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+               r"[0-9]([ -]?[0-9])+", r"\+[0-9][ ().0-9-]+[0-9]"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 30)))
+        expected = [(k, *m.span()) for k, form in enumerate(formats) for m in re.finditer(form, text) if fits[k](m[0])]
+        assert sorted(private.seeds(text)) == expected, text
+
+
+def test_identifiers_in_groups_and_in_long_tokens():
+    # Made-up numbers and addresses.
+    long = "https://site.example/" + "path/" * 20 + "?member=AB-123456&page=2;" + "x" * 80 + "/98765432"
+    texts = {"ring 017 555 7713, now": ["017 555 7713"], "pay to DE89 3704 0044 0532 0130 00.": ["DE89 3704 0044 0532 0130 00"],
+             "(017) 555-7713": ["(017) 555-7713"], "on 2021-03-04 10:30": ["2021-03-04"], "rows 1 2 3 or 12 apples": [],
+             "id AB-123456 stays": ["AB-123456"], long: ["AB-123456", "98765432"], "1 " * 50000 + "2x": ["1 " * 49999 + "1"], "": []}
+    for text, found in texts.items():
+        assert [text[s:e] for _, s, e in private.others(text, [])] == found
+    assert private.others("call 017 555 7713", [(3, 5, 8)]) == []
+
+
+def test_grouped_identifiers_are_found_by_context(spark):
+    # Made-up people and numbers; the last two have no plain format.
+    rows = [(k, f"please ring member line +49 170 55501{k:02d} today") for k in range(20)]
+    rows += [(20, "please ring member line 017 555 7713 today"), (21, "please ring member line " + "7" * 90 + " today"), (22, None)]
+    got = {r.doc_id: r.spans for r in private.find_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s.kind, s.start, s.end) for k in (20, 21) for s in got[k]] == [(3, 24, 36), (3, 24, 114)]
+    assert got[22] == [] and private.find_private(spark.createDataFrame([], "doc_id long, text string")).count() == 0

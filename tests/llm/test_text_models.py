@@ -91,6 +91,34 @@ def test_url_model_on_unseen_sites(spark, url_model):
     assert sum((r.verdict == "block") == r.bad for r in got) >= 9
 
 
+def test_url_paths_count_on_hosts_that_tell_nothing(spark, url_model):
+    # Made-up pages that are not in the training table.
+    bad = ["casino-night/bonus", "order/cheap-pills", "track/click.gif", "free-slots/win", "adult/chat"]
+    good = ["articles/history", "library/letters", "news/weather-today", "science/physics", "travel/railways"]
+    rows = [(f"https://www.place.com/{p}", p in bad) for p in bad + good]
+    got = urls.judge_urls(spark.createDataFrame(rows, "url string, bad boolean"), url_model).collect()
+    assert sum((r.verdict == "block") == r.bad for r in got) >= 9
+
+
+def test_url_columns_of_any_name_and_long_urls(spark, url_model):
+    names = ["url", "features", "grams", "prediction", "chance", "own", "rawPrediction", "score", "a.b"]
+    rows = [("https://x.org/" + "ab" * 200_000, *"12345678"), (None, *"abcdefgh"), ("", *[None] * 8)]
+    table = spark.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names))
+    got = urls.judge_urls(table, url_model)
+    assert got.columns == [n for n in names if n != "score"] + ["host", "path", "rule", "score", "verdict"]
+    assert sorted(map(str, (r[1] for r in got.collect()))) == ["1", "None", "a"]
+    assert urls.judge_urls(table.where("false"), url_model).count() == 0
+
+
+def test_url_grams_match_slices(spark):
+    texts = ["", "a", "abc", "abcd", "abcdefg\n", "\u00e9t\u00e9s/x"]
+    frame = spark.createDataFrame([(f"x://{t}/{t}",) for t in texts], "url string")
+    for r in urls.with_grams(frame).collect():
+        expected = [mark + text[i:i + n] for mark, text in (("h", r.host), ("p", r.path)) for n in urls.SIZES
+                    for i in range(max(len(text) - n + 1, 1))]
+        assert r.grams == expected
+
+
 def test_quality_counts_match_plain_loops(spark):
     rng = random.Random(4)
     parts = ["a", "b", "c#", " ", "\n", "\t", "é|", "  ", "a b c", "\n\n", "\x0b"]
