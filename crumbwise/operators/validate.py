@@ -55,6 +55,15 @@ def _has(key: str) -> Column:
     return F.array_contains(F.col("keys"), key)
 
 
+def key_partitioned(df: DataFrame, reached: Column) -> DataFrame:
+    """Hash-partition rows on the whole duplicate key, which spreads a trip of any length.
+
+    Rows that did not reach the duplicate rule are spread by their ``seq`` as well.
+    """
+    key = F.xxhash64(F.when(~reached, F.col("seq")), *DEDUP_KEY)
+    return df.withColumn("trip_key", key).repartition("trip_key")
+
+
 def trip_partitioned(df: DataFrame, reached: Column) -> DataFrame:
     """Hash-partition rows on ``trip_key``, which equals ``trip_id`` where set.
 
@@ -105,6 +114,20 @@ def breadcrumb_row_rules(latitude_range: tuple[float, float] = LATITUDE_RANGE,
     )
 
 
+def breadcrumb_late_rules(gps_fix: str = "reject") -> Column:
+    """The rules after the date lock, which look at one message only; null when it passes them all."""
+    if gps_fix not in ("reject", "warn"):
+        raise ValueError(f"gps_fix must be 'reject' or 'warn', not {gps_fix!r}")
+    no_fix = F.col("latitude").isNull() & F.col("longitude").isNull()
+    unusable = (F.col("trip_id").isNull() | F.col("act_time").isNull()
+                | service_date("opd_date").isNull())
+    return _first(
+        F.when(~_has("METERS"), F.lit("missing_meters")),
+        F.when(no_fix & F.lit(gps_fix == "reject"), F.lit("no_gps_fix")),
+        F.when(unusable, F.lit("unusable")),
+    )
+
+
 def validate_breadcrumbs(
     decoded: DataFrame,
     *,
@@ -116,6 +139,7 @@ def validate_breadcrumbs(
     prior_keys: DataFrame | None = None,
     prior_locks: DataFrame | None = None,
     materialize: str | None = None,
+    by_trip: bool = True,
 ) -> DataFrame:
     """Add ``reject_reason`` (and ``warned``) to decoded breadcrumbs.
 
@@ -124,7 +148,9 @@ def validate_breadcrumbs(
     ``prior_keys`` holds duplicate keys claimed by earlier input (a stream's
     earlier micro-batches); ``prior_locks`` holds ``(scope, locked_opd_date)``
     fixed earlier, which take precedence. The result also carries
-    ``trip_key`` and is hash-partitioned on it.
+    ``trip_key`` and is hash-partitioned on it. With ``by_trip`` off,
+    ``trip_key`` is a hash of the duplicate key instead: for results that are
+    stored before trips are looked at, so that no long trip sits in one task.
 
     The date lock needs a global pass over the rows that passed the first
     rules, and the rows themselves are needed again after it. By default the
@@ -135,10 +161,9 @@ def validate_breadcrumbs(
     eagerly to the shared checkpoint folder and cuts the lineage (used per
     stream micro-batch).
     """
-    lat, lon = F.col("latitude"), F.col("longitude")
     staged = decoded.withColumn("_r1", breadcrumb_row_rules(latitude_range, longitude_range))
     reached = F.col("_r1").isNull()
-    staged = trip_partitioned(staged, reached)
+    staged = trip_partitioned(staged, reached) if by_trip else key_partitioned(staged, reached)
 
     # A message is a duplicate when an earlier message that reached this rule
     # has the same key; nulls compare equal, as in grouping.
@@ -172,22 +197,9 @@ def validate_breadcrumbs(
         staged = staged.withColumn("_lock", F.lit(None).cast("string"))
         mismatch = F.lit(False)
 
-    no_fix = lat.isNull() & lon.isNull()
-    unusable = (
-        F.col("trip_id").isNull() | F.col("act_time").isNull()
-        | service_date("opd_date").isNull()
-    )
-    last_rules = [
-        F.when(mismatch, F.lit("operating_date_mismatch")),
-        F.when(~_has("METERS"), F.lit("missing_meters")),
-    ]
-    if gps_fix == "reject":
-        last_rules.append(F.when(no_fix, F.lit("no_gps_fix")))
-    elif gps_fix != "warn":
-        raise ValueError(f"gps_fix must be 'reject' or 'warn', not {gps_fix!r}")
-    last_rules.append(F.when(unusable, F.lit("unusable")))
-
-    out = staged.withColumn("reject_reason", _first(F.col("_r2"), *last_rules))
+    no_fix = F.col("latitude").isNull() & F.col("longitude").isNull()
+    out = staged.withColumn("reject_reason", _first(
+        F.col("_r2"), F.when(mismatch, F.lit("operating_date_mismatch")), breadcrumb_late_rules(gps_fix)))
     out = out.withColumn("warned", F.col("reject_reason").isNull() & no_fix)
     return out.drop("_r1", "_r2", "_lock", "_seen")
 

@@ -179,6 +179,23 @@ FROM ({enriched})
 """.format(enriched=_ENRICHED_TEMPLATE.format(
     source=f"SELECT * FROM ({VALIDATED_BREADCRUMBS_WARN}) WHERE reject_reason IS NULL"))
 
+# Curated rows after readings refused only for their batch's date came back to their trip's own day.
+RECOVERED_BREADCRUMBS = """
+SELECT seq, tstamp, lat_f AS latitude, lon_f AS longitude, speed, trip_id, late AS recovered
+FROM ({enriched})
+""".format(enriched=_ENRICHED_TEMPLATE.format(source=f"""
+  WITH c AS (
+    SELECT *, reject_reason IS NOT NULL AS late FROM ({VALIDATED_BREADCRUMBS})
+    WHERE reject_reason IS NULL OR (
+      reject_reason = 'operating_date_mismatch' AND list_contains(keys, 'METERS') AND NOT no_fix
+      AND trip_id IS NOT NULL AND act_time IS NOT NULL AND opd_ts IS NOT NULL)
+  ),
+  own AS (
+    SELECT trip_id, CAST(opd_ts AS DATE) AS own_day FROM c GROUP BY trip_id, own_day
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY count(*) DESC, min(seq)) = 1
+  )
+  SELECT c.* FROM c JOIN own USING (trip_id) WHERE NOT late OR CAST(opd_ts AS DATE) = own_day"""))
+
 # Curated rows without validation; missing coordinates become 0.0.
 RAW_BREADCRUMBS = """
 SELECT seq, tstamp, coalesce(lat_f, 0.0) AS latitude, coalesce(lon_f, 0.0) AS longitude,

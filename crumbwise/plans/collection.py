@@ -35,7 +35,7 @@ def collect_breadcrumbs(responses: DataFrame) -> DataFrame:
     spark = responses.sparkSession
     base = fresh_dir(spark, "breadcrumb_collection")
     publish_responses(responses, f"{base}/feed")
-    loaded = load_breadcrumbs(validated_crumbs(spark, f"{base}/feed", keep=("published_at", "value")),
+    loaded = load_breadcrumbs(validated_crumbs(spark, f"{base}/feed", keep=("published_at", "value"), by_trip=False),
                               spark.createDataFrame([], SCHEMAS["trips"]), f"{base}/tables")
     origin = read_table(spark, f"{base}/feed", "crumb_messages").select("seq", "batch_id", "vehicle_id", "pos")
     return origin.join(loaded, "seq").select("batch_id", "vehicle_id", "pos", *CURATED_COLUMNS[1:])
