@@ -218,10 +218,14 @@ def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
 
 
+def count_kind(spans: str, kind: int) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where does each document hold personal data: counts per kind and all spans."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    counts = [F.size(F.filter("seeds", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    counts = [count_kind("seeds", k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return find_private(docs).select("doc_id", *counts, F.sha2(_listed("seeds").cast("binary"), 256).alias("base_sha256"),
                                      _listed("spans").alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -182,6 +183,17 @@ def test_plain_formats_match_their_patterns():
         assert sorted(private.seeds(text)) == expected, text
 
 
+def test_documents_count_each_kind_wherever_it_stands(spark, tmp_path):
+    # Made-up addresses and numbers; kinds are missing, repeated and in any order.
+    rows = [(1, "call +49 170 5550123 or 4111 1111 1111 1111"), (2, "a@x.example b@x.example c@x.example"), (3, "10.0.0.7 10.0.0.8"), (4, None),
+            (5, "10.0.0.7 a@x.example +49 170 5550123")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = private.document_private_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in got] == [(0, 0, 1, 1), (3, 0, 0, 0), (0, 2, 0, 0), (0, 0, 0, 0), (1, 1, 0, 1)]
+    spans = ["card:24:43,phone:5:20", "email:0:11,email:12:23,email:24:35", "ip:0:8,ip:9:17", "", "email:9:20,ip:0:8,phone:21:36"]
+    assert [r.base_sha256 for r in got] == [hashlib.sha256(s.encode()).hexdigest() for s in spans]
+
+
 def test_identifiers_in_groups_and_in_long_tokens():
     # Made-up numbers and addresses.
     long = "https://site.example/" + "path/" * 20 + "?member=AB-123456&page=2;" + "x" * 80 + "/98765432"
