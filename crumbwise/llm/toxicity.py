@@ -176,14 +176,23 @@ def _rows(ids, start, length) -> np.ndarray:
 
 
 def window_logits(net: Network, e: Evidence, x: np.ndarray, start, length, size: int = 2048) -> np.ndarray:
-    """Logits of all windows; short windows apart from full ones, so that full ones need no padding."""
-    out, into = np.empty(len(start), np.float32), net.entering(x)
+    """Logits of all windows; short windows apart from full ones, so that full ones need no padding.
+
+    What words add to the gates takes far more memory than the words, so only those of the present windows have it.
+    """
+    out = np.empty(len(start), np.float32)
     order = np.argsort(length, kind="stable")
     cuts = np.searchsorted(length[order], WINDOW)
     for part in (order[:cuts], order[cuts:]):
         for k in range(0, len(part), size):
             some = part[k:k + size]
-            out[some] = net.forward(_rows(e.ids, start[some], length[some]), into)[0]
+            rows = _rows(e.ids, start[some], length[some])
+            used = np.zeros(len(x) + 1, bool)
+            used[rows] = True
+            used[-1] = False
+            place = np.cumsum(used, dtype=np.int32) - 1
+            place[-1] = -1
+            out[some] = net.forward(place[rows], net.entering(x[used[:-1]]))[0]
     return out
 
 

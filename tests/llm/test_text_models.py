@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -203,3 +204,15 @@ def test_quality_keeps_columns_of_any_name(spark):
                                  "doc_id long, text string, source string, lines int, samples string, identity double")
     [row] = quality.judge(docs).collect()
     assert (row["lines"], row["samples"], row["identity"], row.n_words, row.kept) == (5, "x", 0.5, 3, False)
+
+
+def test_window_scoring_prepares_only_words_in_use(monkeypatch):
+    net, words = toxicity.Network(), 4000
+    x = np.random.default_rng(1).normal(size=(words, 3)).astype(np.float32)
+    e = toxicity.Evidence(np.zeros(words, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.arange(words), np.array([0, words]))
+    start, length, _ = toxicity.windows(e.bounds)
+    whole, sizes = toxicity.window_logits(net, e, x, start, length), []
+    entering = net.entering
+    monkeypatch.setattr(net, "entering", lambda x: sizes.append(len(x)) or entering(x))
+    assert np.allclose(toxicity.window_logits(net, e, x, start, length, size=4), whole, atol=1e-5)
+    assert max(sizes) <= 4 * toxicity.WINDOW
