@@ -137,7 +137,9 @@ def _flagged(spark: SparkSession, tables_dir: str, job: str, fields: list[str],
         decoded = decoded.where(breadcrumb_row_rules().isNull())
     decoded = decoded.withColumn("unreadable", F.when(F.coalesce(*DEDUP_KEY[1:]).isNull(), F.col("value")))
     kinds = ", ".join(f"{f} {decoded.schema[f].dataType.simpleString()}" for f in fields)
-    flagged = flag_copies(decoded, F.to_json(F.struct(*fields)), horizon_seconds)
+    # An hour of one bus on one trip; unreadable messages are spread by their text.
+    group = F.xxhash64("vehicle_id", "trip_id", F.floor(F.col("act_time") / 3600), F.pmod(F.xxhash64("unreadable"), F.lit(4096)))
+    flagged = flag_copies(decoded, F.to_json(F.struct(*fields)), group, horizon_seconds)
     out = flagged.select("seq", "batch_id", F.from_json("key", kinds).alias("key"), "copy").select("seq", "batch_id", "key.*", "copy")
     q = (out.writeStream.format("parquet").option("path", f"{base}/flagged")
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())

@@ -12,6 +12,7 @@ from crumbwise.plans import trip_reports_sql
 from crumbwise.sources.tables import read_table
 from crumbwise.streaming import breadcrumbs as crumb_stream
 from crumbwise.streaming import stops as stop_stream
+from crumbwise.streaming.dedup import flag_copies
 from oracle import assert_same, duck
 
 CHUNKS = 4
@@ -134,3 +135,18 @@ def test_registered_stream_views_match_sql(spark, tables_dir, name):
         "stop_event_stream_ingest": stops_sql.STOP_EVENT_ROWS,
     }
     assert_same(getattr(streams, name)(spark, tables_dir), duck(tables_dir, statements[name]))
+
+
+def test_copies_of_many_readings_are_told_apart_in_one_group(spark, tmp_path):
+    # Forty readings, each sent again after 50 s and after 500 s more; the last one has no publish time.
+    rows = [(r * 100 + k, f"2026-11-0{r + 1}", f"2026-11-02 03:{m}", f"reading {k}") for r, m in enumerate(("00:00", "00:50", "09:10"))
+            for k in range(40)] + [(900, "2026-11-03", None, "reading 7")]
+    spark.createDataFrame(rows, "seq long, day string, at string, value string").selectExpr(
+        "seq", "date(day) batch_id", "cast(at as timestamp_ntz) published_at", "value").write.parquet(f"{tmp_path}/feed")
+    feed = spark.readStream.schema("seq long, batch_id date, published_at timestamp_ntz, value string").parquet(f"{tmp_path}/feed")
+    q = flag_copies(feed, F.col("value"), F.lit(1).cast("long"), 100).writeStream.format("parquet").option(
+        "checkpointLocation", f"{tmp_path}/checkpoint").option("path", f"{tmp_path}/out").trigger(availableNow=True).start()
+    q.awaitTermination()
+    copies = {r.seq: r.copy for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert len(copies) == 121 and {s for s, c in copies.items() if c} == {*range(100, 140), 900}
+    assert max(p.stateOperators[0].numRowsTotal for p in q.recentProgress) == 1
