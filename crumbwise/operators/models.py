@@ -100,20 +100,21 @@ def travel_time_model(trips: DataFrame, holdout: float = HOLDOUT_FRACTION,
         F.hour("first_tstamp").alias("start_hour"),
         F.col("duration_seconds").cast("double").alias("duration_seconds"))
     bucket = F.pmod(F.xxhash64("trip_id"), F.lit(1000))
-    data = data.withColumn("split", F.when(bucket < int(holdout * 1000), "test").otherwise("train"))
+    # Every fit reads the trips several times; stored, they are not derived from the readings each time.
+    data = cut_lineage(data.withColumn("split", F.when(bucket < int(holdout * 1000), "test").otherwise("train")))
     cats = ["route_id", "direction", "service_key", "start_hour"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep",
-                         stringOrderType="alphabetAsc") for c in cats]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features")
+    encoded = Pipeline(stages=[
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features")])
+    # Encoded once for all penalties: a value that a fold lacks gets no weight there either way.
+    data = encoded.fit(data.filter(F.col("split") == "train")).transform(data)
     lr = LinearRegression(featuresCol="features", labelCol="duration_seconds",
                           predictionCol="predicted_seconds", elasticNetParam=0.0)
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_params or REG_PARAMS).build()
     rmse = RegressionEvaluator(labelCol="duration_seconds", predictionCol="predicted_seconds",
                                metricName="rmse")
-    search = CrossValidator(estimator=Pipeline(stages=[*idx, enc, vec, lr]),
-                            estimatorParamMaps=grid, evaluator=rmse, numFolds=3, seed=7)
+    search = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=rmse, numFolds=3, seed=7)
     model = search.fit(data.filter(F.col("split") == "train")).bestModel
     return model.transform(data).select(
         "trip_id", "route_id", "direction", "service_key", "start_hour",

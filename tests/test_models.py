@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from crumbwise.operators import models
 from crumbwise.plans import models as q
 from crumbwise.plans.breadcrumbs_sql import ENRICHED_BREADCRUMBS
 from oracle import duck
@@ -52,3 +55,18 @@ def test_duration_model_beats_mean_on_held_out_trips(spark, tables_dir):
     base_rmse = math.sqrt(sum((mean - r.duration_seconds) ** 2 for r in test) / len(test))
     print("held-out rmse", model_rmse, "mean baseline", base_rmse, len(train), len(test))
     assert model_rmse <= base_rmse * 1.1
+
+
+def test_duration_model_derives_its_trips_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seconds(trip):
+        derived.add(1)
+        return 600 + trip % 7
+
+    trips = spark.range(60).selectExpr("id trip_id", "cast(id % 3 as int) route_id", "'Out' direction", "'Weekday' service_key",
+                                       "timestamp_ntz'2026-11-02 08:00:00' first_tstamp").withColumn("duration_seconds", seconds("trip_id"))
+    assert models.travel_time_model(trips, reg_params=[1.0]).count() == 60
+    # Once for the filter on the duration and once for its value.
+    assert derived.value <= 120
