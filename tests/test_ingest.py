@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crumbwise.plans import breadcrumbs_sql, stops_sql
 from crumbwise.plans import ingest as q
 from crumbwise.plans import ingest_sql as sql
-from crumbwise.sinks.tables import write_partitioned
+from crumbwise.sinks.tables import staged, write_partitioned
 from crumbwise.sources import snapshot
 from oracle import assert_same, duck
 
@@ -89,3 +89,10 @@ def test_files_follow_the_data_not_the_tasks(spark, scratch):
     back = spark.read.parquet(f"{scratch}/days")
     assert back.count() == 4000
     assert len(back.inputFiles()) <= 10
+
+
+def test_staged_rows_stay_in_their_tasks(spark, tmp_path):
+    rows = spark.range(0, 80, 1, 4).selectExpr("id seq", "date_add(date'2026-11-02', cast(id % 5 as int)) batch_id")
+    back = staged(rows, f"{tmp_path}/staged")
+    assert sorted(back.collect()) == sorted(rows.collect())
+    assert len(back.inputFiles()) == 4
