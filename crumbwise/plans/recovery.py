@@ -21,6 +21,7 @@ from crumbwise.sinks.tables import read_written, staged, write_partitioned, writ
 from crumbwise.sources import html
 from crumbwise.sources.messages import STOP_TABLE_COLUMNS
 from crumbwise.sources.tables import read_table
+from crumbwise.streaming.breadcrumbs import ACCEPTED_COLUMNS
 from crumbwise.workspace import cut_lineage, fresh_dir
 
 
@@ -47,8 +48,8 @@ def recover_operating_dates(validated: DataFrame, trips: DataFrame, base: str) -
     the trip table with new trips are written as new versions under
     ``corrected``. Returns the breadcrumb table with ``recovered``.
     """
-    back = cut_lineage(recovered_readings(validated))
-    accepted = validated.where(F.col("reject_reason").isNull())
+    back = cut_lineage(recovered_readings(validated).select(*ACCEPTED_COLUMNS))
+    accepted = validated.where(F.col("reject_reason").isNull()).select(*ACCEPTED_COLUMNS)
     gaining = back.select("trip_id").distinct()
     mended = long_trips.enrich_any_length(cut_lineage(
         accepted.join(gaining, "trip_id", "left_semi").unionByName(back)))
