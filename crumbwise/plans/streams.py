@@ -9,7 +9,7 @@ again resumes from the checkpoint and leaves the tables as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crumbwise.functions.columns import parse_int
@@ -26,6 +26,8 @@ from crumbwise.workspace import job_dir
 
 # How long a reading is remembered after its last delivery, in seconds.
 DEDUP_HORIZON = 2 * 86_400
+# Groups of readings that the dedup keeps for an hour of the day.
+GROUPS_PER_HOUR = 128
 # How often the feed's consumer used to flush what it remembered.
 FLUSH_SECONDS = 1000
 
@@ -129,16 +131,20 @@ def live_delay_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last.join(latest, "trip_id", "left")
 
 
-def _flagged(spark: SparkSession, tables_dir: str, job: str, fields: list[str], horizon_seconds: int, rules: bool) -> DataFrame:
-    """Drain the breadcrumb feed, marking copies by the given fields; returns ``seq``, ``batch_id``, the fields and ``copy``."""
+def _flagged(spark: SparkSession, tables_dir: str, job: str, unreadable: Column, horizon_seconds: int) -> DataFrame:
+    """Drain the breadcrumb feed, marking copies; returns ``seq``, ``batch_id``, the duplicate key, ``unreadable`` and ``copy``.
+
+    Messages for which ``unreadable`` holds are compared by their text and only with each other.
+    They stay in the stream, since a filter on decoded fields would parse every message once per field.
+    """
     base = job_dir(spark, job, tables_dir)
+    fields = [*DEDUP_KEY, "unreadable"]
     decoded = decode_breadcrumbs(message_stream(spark, tables_dir, "crumb_messages"), keep=("published_at", "value"))
-    if rules:
-        decoded = decoded.where(breadcrumb_row_rules().isNull())
-    decoded = decoded.withColumn("unreadable", F.when(F.coalesce(*DEDUP_KEY[1:]).isNull(), F.col("value")))
+    decoded = decoded.withColumn("unreadable", F.when(unreadable, F.col("value")))
     kinds = ", ".join(f"{f} {decoded.schema[f].dataType.simpleString()}" for f in fields)
-    # An hour of one bus on one trip; unreadable messages are spread by their text.
-    group = F.xxhash64("vehicle_id", "trip_id", F.floor(F.col("act_time") / 3600), F.pmod(F.xxhash64("unreadable"), F.lit(4096)))
+    # An hour of the day for a share of the trips: few large groups, of which new readings touch only the latest hours'.
+    share = F.when(F.col("unreadable").isNotNull(), F.xxhash64("unreadable")).otherwise(F.xxhash64("vehicle_id", "trip_id"))
+    group = F.xxhash64(F.floor(F.col("act_time") / 3600), F.pmod(share, F.lit(GROUPS_PER_HOUR)))
     flagged = flag_copies(decoded, F.to_json(F.struct(*fields)), group, horizon_seconds)
     out = flagged.select("seq", "batch_id", F.from_json("key", kinds).alias("key"), "copy").select("seq", "batch_id", "key.*", "copy")
     q = (out.writeStream.format("parquet").option("path", f"{base}/flagged")
@@ -155,7 +161,7 @@ def breadcrumb_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     reading that was never delivered is kept, however late or wrongly dated.
     Messages that cannot be decoded are compared by their text.
     """
-    flagged = _flagged(spark, tables_dir, "breadcrumb_stream_dedup", [*DEDUP_KEY, "unreadable"], DEDUP_HORIZON, rules=False)
+    flagged = _flagged(spark, tables_dir, "breadcrumb_stream_dedup", F.coalesce(*DEDUP_KEY[1:]).isNull(), DEDUP_HORIZON)
     return flagged.where("not copy").select("seq", "batch_id", *DEDUP_KEY)
 
 
@@ -165,8 +171,8 @@ def breadcrumb_stream_dedup_report(spark: SparkSession, tables_dir: str, horizon
     ``longest_gap`` is the longest time, in seconds, from the first delivery of a reading to
     a copy of it: the horizon that would catch every copy.
     """
-    caught = _flagged(spark, tables_dir, f"breadcrumb_stream_dedup_report_{horizon_seconds}", DEDUP_KEY, horizon_seconds,
-                      rules=True).where("copy").select("seq", F.lit(True).alias("caught"))
+    caught = _flagged(spark, tables_dir, f"breadcrumb_stream_dedup_report_{horizon_seconds}", breadcrumb_row_rules().isNotNull(),
+                      horizon_seconds).where("copy and unreadable is null").select("seq", F.lit(True).alias("caught"))
     validated = validated_crumbs(spark, tables_dir, keep=("published_at",))
     before = BREADCRUMB_REASONS[:BREADCRUMB_REASONS.index("duplicate")]
     passed = F.coalesce(~F.col("reject_reason").isin(before), F.lit(True))

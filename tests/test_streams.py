@@ -150,3 +150,16 @@ def test_copies_of_many_readings_are_told_apart_in_one_group(spark, tmp_path):
     copies = {r.seq: r.copy for r in spark.read.parquet(f"{tmp_path}/out").collect()}
     assert len(copies) == 121 and {s for s, c in copies.items() if c} == {*range(100, 140), 900}
     assert max(p.stateOperators[0].numRowsTotal for p in q.recentProgress) == 1
+
+
+def test_report_catches_copies_without_readable_fields(spark, tmp_path):
+    # Made-up readings of one bus that name no trip, stop, time or distance: copies, although their texts differ.
+    reading = ('{"VEHICLE_ID": 7, "EVENT_NO_TRIP": null, "EVENT_NO_STOP": null, "OPD_DATE": "02NOV2026:00:00:00", '
+               '"ACT_TIME": null, "METERS": null, "GPS_LATITUDE": %s}')
+    # The first two lie outside the service area and so never count as copies.
+    rows = [(i, "2026-11-02", f"2026-11-03 03:{i:02}:00", reading % latitude) for i, latitude in enumerate((10, 10, 45.3, 45.4, 45.5))]
+    spark.createDataFrame(rows, "seq long, day string, at string, value string").selectExpr(
+        "seq", "date(day) batch_id", "'7' vehicle_id", "0 pos", "cast(at as timestamp_ntz) published_at", "value").write.parquet(
+        f"{tmp_path}/crumb_messages.parquet")
+    [got] = streams.breadcrumb_stream_dedup_report(spark, str(tmp_path)).collect()
+    assert (got.exact_copies, got.stream_copies, got.missed_copies, got.longest_gap) == (2, 2, 0, 120.0)
