@@ -29,7 +29,7 @@ from crumbwise.operators import trajectory
 from crumbwise.operators import trips as trip_ops
 from crumbwise.operators.validate import (BREADCRUMB_REASONS, DEDUP_KEY,
                                           breadcrumb_lock_table, validate_breadcrumbs)
-from crumbwise.sinks.tables import write_gzip_csv_by_batch, write_partitioned
+from crumbwise.sinks.tables import staged, write_gzip_csv_by_batch, write_partitioned
 from crumbwise.sources.messages import BREADCRUMB_COLUMNS, decode_breadcrumbs
 from crumbwise.streaming import state
 
@@ -45,6 +45,13 @@ POSITION_SCHEMA = ("vehicle_id int, seq long, tstamp timestamp_ntz, latitude dou
                    "speed double, trip_id long")
 
 
+def keys_of_same_trips(prior_keys: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The earlier duplicate keys that ``decoded`` readings can match: those of their trips, and those without a trip."""
+    trips_here = decoded.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
+    return prior_keys.filter(F.col("trip_id").isNull()).unionByName(
+        prior_keys.join(trips_here, "trip_id", "left_semi"))
+
+
 class BreadcrumbMicroBatch:
     """``foreachBatch`` handler keeping all state in tables under ``out_dir``.
 
@@ -66,25 +73,19 @@ class BreadcrumbMicroBatch:
         decoded = decode_breadcrumbs(batch, keep=("published_at", "value"))
         prior_keys = state.before(spark, self.path("keys"), epoch_id)
         if prior_keys is not None:
-            # Only keys of trips in this micro-batch can match (and trip-less keys).
-            trips_here = decoded.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
-            prior_keys = prior_keys.filter(F.col("trip_id").isNull()).unionByName(
-                prior_keys.join(trips_here, "trip_id", "left_semi"))
+            prior_keys = keys_of_same_trips(prior_keys, decoded)
         prior_locks = state.before(spark, self.path("locks"), epoch_id)
-        v = validate_breadcrumbs(decoded, prior_keys=prior_keys, prior_locks=prior_locks,
-                                 materialize="checkpoint")
-        v = v.persist()
-        try:
-            self._store_validation(v, prior_locks, epoch_id)
-            if self.enrich:
-                accepted = v.filter(F.col("reject_reason").isNull())
-                self._insert_trips(spark, accepted, epoch_id)
-                write_gzip_csv_by_batch(
-                    accepted.select("seq", *BREADCRUMB_COLUMNS, "batch_id"),
-                    self.path(f"archive/epoch={epoch_id}"))
-                self._refresh_dates(spark, accepted, epoch_id)
-        finally:
-            v.unpersist()
+        v = validate_breadcrumbs(decoded, prior_keys=prior_keys, prior_locks=prior_locks, by_trip=False)
+        # Kept as a table, of which each later step reads only its columns, in tasks of bounded size.
+        v = staged(v.drop("trip_key"), self.path(f"validated/epoch={epoch_id}"))
+        self._store_validation(v, prior_locks, epoch_id)
+        if self.enrich:
+            accepted = v.filter(F.col("reject_reason").isNull())
+            self._insert_trips(spark, accepted, epoch_id)
+            write_gzip_csv_by_batch(
+                accepted.select("seq", *BREADCRUMB_COLUMNS, "batch_id"),
+                self.path(f"archive/epoch={epoch_id}"))
+            self._refresh_dates(spark, accepted, epoch_id)
 
     def _store_validation(self, v: DataFrame, prior_locks, epoch_id: int) -> None:
         reached = F.col("reject_reason").isNull() | ~F.col("reject_reason").isin(_BEFORE_DUPLICATE)

@@ -19,7 +19,7 @@ from crumbwise.functions.columns import parse_int
 from crumbwise.operators import trips as trip_ops
 from crumbwise.operators.validate import first_value_per_scope, validate_stop_events
 from crumbwise.plans.stops import STOP_EVENT_TABLE, stop_event_rows
-from crumbwise.sinks.tables import write_gzip_csv_by_batch
+from crumbwise.sinks.tables import staged, write_gzip_csv_by_batch
 from crumbwise.sources.messages import STOP_EVENT_COLUMNS, decode_stop_events
 from crumbwise.streaming import state
 
@@ -44,30 +44,27 @@ class StopEventMicroBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         prior_locks = state.before(spark, self.path("locks"), epoch_id)
-        v = validate_stop_events(decode_stop_events(batch, keep=("published_at", "value")),
-                                 prior_locks=prior_locks, materialize="checkpoint").persist()
-        try:
-            # The key of the first message per batch that passed the rules before the lock.
-            passed = F.col("reject_reason").isNull() | ~F.col("reject_reason").isin(_LOCK_RULES)
-            locks = first_value_per_scope(v.filter(passed), "batch_id", "service_key",
-                                          "locked_service_key")
-            if prior_locks is not None:
-                locks = locks.join(prior_locks.select("batch_id"), "batch_id", "left_anti")
-            state.write_epoch(locks, self.path("locks"), epoch_id)
-            state.write_epoch(
-                v.filter(F.col("reject_reason").isNotNull()).select(
-                    "seq", "batch_id", "published_at", "value", "reject_reason"),
-                self.path("rejected"), epoch_id)
-            accepted = v.filter(F.col("reject_reason").isNull())
-            state.write_epoch(accepted.select("seq", "batch_id", *STOP_EVENT_COLUMNS),
-                              self.path("accepted"), epoch_id)
-            rows = stop_event_rows(accepted, keep=("batch_id",))
-            state.write_epoch(rows.select(*STOP_EVENT_TABLE), self.path("stop_event"), epoch_id)
-            write_gzip_csv_by_batch(rows.select(*STOP_EVENT_TABLE[1:], "batch_id"),
-                                    self.path(f"archive/epoch={epoch_id}"))
-            self._update_trips(spark, accepted, epoch_id)
-        finally:
-            v.unpersist()
+        v = staged(validate_stop_events(decode_stop_events(batch, keep=("published_at", "value")),
+                                        prior_locks=prior_locks), self.path(f"validated/epoch={epoch_id}"))
+        # The key of the first message per batch that passed the rules before the lock.
+        passed = F.col("reject_reason").isNull() | ~F.col("reject_reason").isin(_LOCK_RULES)
+        locks = first_value_per_scope(v.filter(passed), "batch_id", "service_key",
+                                      "locked_service_key")
+        if prior_locks is not None:
+            locks = locks.join(prior_locks.select("batch_id"), "batch_id", "left_anti")
+        state.write_epoch(locks, self.path("locks"), epoch_id)
+        state.write_epoch(
+            v.filter(F.col("reject_reason").isNotNull()).select(
+                "seq", "batch_id", "published_at", "value", "reject_reason"),
+            self.path("rejected"), epoch_id)
+        accepted = v.filter(F.col("reject_reason").isNull())
+        state.write_epoch(accepted.select("seq", "batch_id", *STOP_EVENT_COLUMNS),
+                          self.path("accepted"), epoch_id)
+        rows = stop_event_rows(accepted, keep=("batch_id",))
+        state.write_epoch(rows.select(*STOP_EVENT_TABLE), self.path("stop_event"), epoch_id)
+        write_gzip_csv_by_batch(rows.select(*STOP_EVENT_TABLE[1:], "batch_id"),
+                                self.path(f"archive/epoch={epoch_id}"))
+        self._update_trips(spark, accepted, epoch_id)
 
     def _update_trips(self, spark: SparkSession, accepted: DataFrame, epoch_id: int) -> None:
         current = state.latest_version(spark, self.path("trip"), epoch_id)

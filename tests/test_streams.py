@@ -53,6 +53,14 @@ def test_breadcrumb_stream_equals_batch(spark, tables_dir, crumb_run):
     assert_same(trips, duck(tables_dir, trip_reports_sql.INSERTED_TRIPS))
 
 
+def test_each_epoch_keeps_its_judged_messages_as_a_table(spark, crumb_run):
+    feed, out, _ = crumb_run
+    for i in range(CHUNKS):
+        kept = spark.read.parquet(f"{out}/tables/validated/epoch={i}")
+        sent = spark.read.parquet(f"{feed}/crumb_messages-{i:03d}.parquet")
+        assert kept.count() == sent.count() and sent.select("seq", "value").exceptAll(kept.select("seq", "value")).isEmpty()
+
+
 def test_restart_changes_nothing(spark, tables_dir, crumb_run):
     feed, out, trips = crumb_run
     before = crumb_stream.read_breadcrumb_table(spark, f"{out}/tables").count()
