@@ -73,7 +73,7 @@ class BatchLoader:
         """Store a batch's messages, rejected ones with their reason in partitions of their own; returns those of all batches."""
         outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
         judged = validated.withColumn("outcome", outcome).withColumn(state.EPOCH, F.lit(epoch))
-        write_partitioned(judged, self.path(name), ["outcome", state.EPOCH])
+        write_partitioned(judged, self.path(name), ["outcome", state.EPOCH], rebalance=False)
         return read_written(judged, self.path(name)).where(F.col(state.EPOCH) <= epoch)
 
     def _stored_crumbs(self, crumbs: DataFrame, epoch: int) -> DataFrame:

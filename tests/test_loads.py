@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crumbwise.functions.columns import parse_int
 from crumbwise.plans import collection, ingest, loads, network, stops, streams
 from crumbwise.plans.breadcrumbs import accepted_crumbs, enriched_crumbs
-from crumbwise.sources.tables import read_table
+from crumbwise.sources.tables import SCHEMAS, read_table
 from crumbwise.streaming import state
 
 LAST = datetime.date(2026, 11, 4)
@@ -59,6 +59,14 @@ def test_loads_in_turn_equal_one_run_and_repeats_change_nothing(spark, few_days,
         loader.load(datetime.date(2026, 11, 1), *part(days[0]))
 
 
+def test_every_task_stores_its_own_messages_of_a_batch(spark, tmp_path):
+    loader = loads.BatchLoader(spark, str(tmp_path), spark.createDataFrame([], SCHEMAS["trips"]))
+    judged = spark.range(0, 1000, 1, 5).selectExpr("id seq", "if(id % 2 = 0, 'malformed', null) reject_reason")
+    stored = loader._write_judged(judged, "messages", 3)
+    assert dict(stored.groupBy("outcome").count().collect()) == {"accepted": 500, "rejected": 500}
+    assert stored.where("outcome = 'accepted'").select(F.input_file_name()).distinct().count() == 5
+
+
 def test_numbers_have_no_gaps(spark):
     rows = spark.range(1000).select((F.hash("id") % 500).alias("a"), "id").repartition(7)
     got = collection.numbered(rows, "a", "id").orderBy("seq").collect()
